@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheaf.plans import cytometry, movies
+from sheaf.plans import clustering, cytometry, movies
 from sheaf.sources import tables as t
 
 
@@ -110,3 +110,90 @@ def researchers_without_measurements(spark: SparkSession, folder: str) -> DataFr
 
 def nonfinite_marker_rows(spark: SparkSession, folder: str) -> DataFrame:
     return cytometry.nonfinite_marker_rows(t.measurements(spark, folder))
+
+
+# Clustering
+
+
+def nearest_centroid(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.nearest_centroid(t.measurements(spark, folder))
+
+
+def centroid_update(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.centroid_update(spark, t.measurements(spark, folder))
+
+
+def kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.kmeans_clusters(spark, t.measurements(spark, folder))
+
+
+def kmeans_history(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.kmeans_history(spark, t.measurements(spark, folder))
+
+
+def kmeans_cost_history(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.kmeans_cost_history(spark, t.measurements(spark, folder))
+
+
+def kmeans_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.kmeans_k_sweep(spark, t.measurements(spark, folder))
+
+
+def kmeans_warm_start_refit(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.kmeans_warm_start_refit(spark, t.measurements(spark, folder))
+
+
+def kmeans_seeded_random_init(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.kmeans_seeded_random_init(spark, t.measurements(spark, folder))
+
+
+def kmeans_on_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.kmeans_on_sample(spark, t.measurements(spark, folder))
+
+
+def cell_cluster_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.cell_cluster_labels(t.measurements(spark, folder))
+
+
+def cluster_frequencies_per_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.cluster_frequencies_per_sample(t.measurements(spark, folder))
+
+
+def cluster_frequencies_per_researcher(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.cluster_frequencies_per_researcher(t.experiments(spark, folder), t.measurements(spark, folder))
+
+
+def lowest_fraction_per_group(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.lowest_fraction_per_group(t.measurements(spark, folder))
+
+
+def cluster_inliers(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.cluster_inliers(t.measurements(spark, folder))
+
+
+def cluster_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.cluster_outliers(t.measurements(spark, folder))
+
+
+def trimmed_cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.trimmed_cluster_sizes(spark, t.measurements(spark, folder))
+
+
+def outlier_share_per_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.outlier_share_per_sample(t.measurements(spark, folder))
+
+
+def trimmed_kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.trimmed_kmeans_clusters(spark, t.measurements(spark, folder))
+
+
+def trimmed_kmeans_history(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.trimmed_kmeans_history(spark, t.measurements(spark, folder))
+
+
+def approx_distance_cutoff_per_cluster(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.approx_distance_cutoff_per_cluster(t.measurements(spark, folder))
+
+
+def approx_trimmed_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.approx_trimmed_kmeans(spark, t.measurements(spark, folder))

@@ -7,6 +7,7 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,7 +22,11 @@ RECOMMENDED_CONF = {
 
 def build_session(app_name: str = "sheaf", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Create or fetch a session with adaptive execution and UTC time, UI off."""
-    b = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    b = (
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+    )
     if master:
         b = b.master(master)
     for k, v in {**RECOMMENDED_CONF, **(conf or {})}.items():
@@ -30,14 +35,19 @@ def build_session(app_name: str = "sheaf", master: str | None = None, conf: dict
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises when the cluster names none."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required. Only a local-mode session, whose executors all share
+    one machine, gets a fresh folder of its own when the setting is absent.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a folder every executor can reach"
+            )
+        root = tempfile.mkdtemp(prefix="sheaf-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
