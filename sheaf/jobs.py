@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheaf.plans import clustering, cytometry, movies
+from sheaf.plans import clustering, cytometry, delivery, movies
 from sheaf.sources import tables as t
 
 
@@ -197,3 +197,74 @@ def approx_distance_cutoff_per_cluster(spark: SparkSession, folder: str) -> Data
 
 def approx_trimmed_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     return clustering.approx_trimmed_kmeans(spark, t.measurements(spark, folder))
+
+
+# Delivered CSV lines
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return t.csv_lines(spark, folder)
+
+
+def lines_without_headers(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.lines_without_headers(_lines(spark, folder))
+
+
+def load_measurement_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.load_measurement_lines(_lines(spark, folder))
+
+
+def quarantine_measurement_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.quarantine_measurement_lines(_lines(spark, folder))
+
+
+def strict_measurement_load(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.strict_measurement_load(_lines(spark, folder))
+
+
+def load_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.load_rating_lines(_lines(spark, folder))
+
+
+def quarantine_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.quarantine_rating_lines(_lines(spark, folder))
+
+
+def load_movie_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.load_movie_lines(_lines(spark, folder))
+
+
+def load_experiment_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.load_experiment_lines(_lines(spark, folder))
+
+
+def quarantine_catalog_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.quarantine_catalog_lines(_lines(spark, folder))
+
+
+def file_line_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.file_line_audit(_lines(spark, folder))
+
+
+def avg_rating_per_genre_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.avg_rating_per_genre_from_files(_lines(spark, folder))
+
+
+def rating_totals_per_title_genre_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.rating_totals_per_title_genre_from_files(_lines(spark, folder))
+
+
+def top_movies_per_genre_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.top_movies_per_genre_from_files(_lines(spark, folder))
+
+
+def researcher_report_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.researcher_report_from_files(_lines(spark, folder))
+
+
+def kmeans_report_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.kmeans_report_from_files(spark, _lines(spark, folder))
+
+
+def trimmed_kmeans_report_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.trimmed_kmeans_report_from_files(spark, _lines(spark, folder))
