@@ -11,7 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sheaf.plans import clustering, cytometry, delivery, movies
+from sheaf.session import scratch_path
 from sheaf.sources import tables as t
+from sheaf.streaming import incremental, ingest, rollups
+from sheaf.streaming import kmeans as stream_kmeans
+from sheaf.streaming.sources import table_stream
 
 
 # Movie catalogue and ratings
@@ -268,3 +272,116 @@ def kmeans_report_from_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def trimmed_kmeans_report_from_files(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.trimmed_kmeans_report_from_files(spark, _lines(spark, folder))
+
+
+# Report files written to a new folder under the shared checkpoint folder and read back
+
+
+def researcher_report_tsv(spark: SparkSession, folder: str) -> DataFrame:
+    return cytometry.researcher_report_tsv(
+        spark, t.experiments(spark, folder), t.measurements(spark, folder), scratch_path(spark, "researcher-report")
+    )
+
+
+# Streaming and incremental jobs. Each run keeps its result table and checkpoint in a new
+# folder under the shared checkpoint folder, streams the whole table, and returns the result.
+
+
+def streaming_genre_rating_totals(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_path(spark, "stream-genre-totals")
+    rollups.keep_genre_rating_totals(
+        table_stream(spark, folder, "ratings"), t.movies(spark, folder), f"{root}/table", f"{root}/checkpoint"
+    )
+    return rollups.genre_rating_totals(spark, f"{root}/table")
+
+
+def streaming_top_movies_per_genre(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_path(spark, "stream-top-movies")
+    rollups.keep_top_movies_per_genre(
+        table_stream(spark, folder, "ratings"), t.movies(spark, folder), f"{root}/table", f"{root}/checkpoint"
+    )
+    return rollups.top_movies_per_genre(spark, f"{root}/table")
+
+
+def streaming_measurements_per_researcher(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_path(spark, "stream-researchers")
+    rollups.keep_measurements_per_researcher(
+        table_stream(spark, folder, "measurements"), t.experiments(spark, folder), f"{root}/table", f"{root}/checkpoint"
+    )
+    return rollups.measurements_per_researcher(spark, f"{root}/table")
+
+
+def streaming_measurements_per_sample(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_path(spark, "stream-samples")
+    rollups.keep_measurements_per_sample(table_stream(spark, folder, "measurements"), f"{root}/table", f"{root}/checkpoint")
+    return rollups.measurements_per_sample(spark, f"{root}/table")
+
+
+def streaming_cluster_counts(spark: SparkSession, folder: str) -> DataFrame:
+    model = clustering.fit_points(clustering.clustering_points(t.measurements(spark, folder)))
+    root = scratch_path(spark, "stream-clusters")
+    rollups.keep_cluster_counts(
+        table_stream(spark, folder, "measurements"), model.centroids, f"{root}/table", f"{root}/checkpoint"
+    )
+    return rollups.cluster_counts(spark, f"{root}/table", model.centroids)
+
+
+def streaming_daily_genre_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_path(spark, "stream-daily-genres")
+    rollups.keep_daily_genre_ratings(
+        table_stream(spark, folder, "ratings"), t.movies(spark, folder), f"{root}/table", f"{root}/checkpoint"
+    )
+    return rollups.daily_genre_ratings(spark, f"{root}/table")
+
+
+def streaming_measurement_line_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_path(spark, "stream-ingest")
+    header = delivery.measurement_header(_lines(spark, folder))
+    ingest.ingest_measurement_lines(
+        table_stream(spark, folder, "csv_lines"), header, f"{root}/typed", f"{root}/quarantine", f"{root}/checkpoint"
+    )
+    return ingest.typed_rows(spark, f"{root}/typed")
+
+
+def streaming_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_path(spark, "stream-kmeans")
+    points = clustering.clustering_points(table_stream(spark, folder, "measurements"))
+    stream_kmeans.keep_streaming_kmeans(
+        points, clustering.MARKERS, clustering.initial_centroids(), f"{root}/model", f"{root}/checkpoint"
+    )
+    return stream_kmeans.current_model(spark, f"{root}/model", clustering.MARKERS)
+
+
+def incremental_genre_totals_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the ratings year by year (undated rows as one more batch), then replay the first batch."""
+    from pyspark.sql import functions as F
+
+    ratings = t.ratings(spark, folder)
+    movie_table = t.movies(spark, folder)
+    table = incremental.genre_totals_table(spark, scratch_path(spark, "genre-totals-merge"))
+    year = F.coalesce(F.year("rated_at").cast("string"), F.lit("undated"))
+    batches = sorted(r[0] for r in ratings.select(year.alias("y")).distinct().collect())
+    for b in batches:
+        incremental.merge_ratings_batch(table, f"year={b}", ratings.where(year == b), movie_table)
+    if batches:
+        incremental.merge_ratings_batch(table, f"year={batches[0]}", ratings.where(year == batches[0]), movie_table)
+    return incremental.genre_totals(table)
+
+
+def incremental_sample_counts_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge each delivered measurement file in name order, then rerun the first file."""
+    from pyspark.sql import functions as F
+
+    lines = _lines(spark, folder)
+    header = delivery.measurement_header(lines)
+    root = scratch_path(spark, "sample-counts-merge")
+    table = incremental.sample_counts_table(spark, f"{root}/totals")
+    files = sorted(
+        r[0] for r in lines.where(F.col("file_name").startswith(delivery.MEASUREMENT_PREFIX))
+        .select("file_name").distinct().collect()
+    )
+    for name in files + files[:1]:
+        incremental.merge_measurement_file(
+            table, lines.where(F.col("file_name") == name), header, f"{root}/quarantine", name
+        )
+    return table.totals()

@@ -215,3 +215,18 @@ def nonfinite_marker_rows(measurements: DataFrame) -> DataFrame:
         .agg(F.count(F.when(~F.col("finite"), 1)).alias("skipped_rows"), F.count(F.lit(1)).alias("valid_rows"))
         .where(F.col("skipped_rows") > 0)
     )
+
+
+REPORT_COLUMNS = [("researcher", "string"), ("measurement_count", "bigint")]
+
+
+def researcher_report_tsv(spark, experiments: DataFrame, measurements: DataFrame, path: str) -> DataFrame:
+    """Write the researcher report as one ordered TSV file without a header and read it back.
+
+    Fails if ``path`` exists. Returns line_no, researcher, measurement_count from the file.
+    """
+    from sheaf.sources.reports import read_tsv_report, write_tsv_report
+
+    report = measurements_per_researcher_unordered(experiments, measurements)
+    write_tsv_report(report, path, [F.col("measurement_count").desc(), F.col("researcher").asc()])
+    return read_tsv_report(spark, path, REPORT_COLUMNS)

@@ -43,15 +43,22 @@ def _field(fields: Column, i: int) -> Column:
 # Measurement files
 
 
-def classify_measurement_lines(lines: DataFrame) -> DataFrame:
+def measurement_header(lines: DataFrame) -> str | None:
+    """The header text of the measurement files: line 1 of the lowest measurement file name."""
+    return header_text(files_named(lines, prefix=MEASUREMENT_PREFIX))
+
+
+def classify_measurement_lines(lines: DataFrame, header: str | None = None) -> DataFrame:
     """Every measurement line with its fate and, for good lines, its typed fields.
 
     Columns: file_name, line_no, line (as delivered), kind (``header``, ``field_count``,
     ``bad_channel`` or ``ok``), sample_id, fsc_a, ssc_a, ly6c, cd11b, sca1. Markers that are not
-    finite numbers become null; they do not make a line malformed.
+    finite numbers become null; they do not make a line malformed. ``header`` defaults to line 1
+    of the lowest measurement file among ``lines``.
     """
     m = files_named(lines, prefix=MEASUREMENT_PREFIX)
-    header = header_text(m)
+    if header is None:
+        header = measurement_header(lines)
     text = drop_trailing_cr("line")
     fields = F.split(text, ",", -1)
     fsc, ssc = parse_strict_long(_field(fields, 1)), parse_strict_long(_field(fields, 2))
