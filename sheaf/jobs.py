@@ -385,3 +385,7 @@ def incremental_sample_counts_merge(spark: SparkSession, folder: str) -> DataFra
             table, lines.where(F.col("file_name") == name), header, f"{root}/quarantine", name
         )
     return table.totals()
+
+
+def approx_top_movies_per_genre(spark: SparkSession, folder: str) -> DataFrame:
+    return movies.approx_top_movies_per_genre(t.movies(spark, folder), t.ratings(spark, folder))

@@ -40,7 +40,7 @@ def squared_distance(features: Sequence[str], centre: Sequence[float]) -> Column
 # code is the fastest per row but is compiled again whenever the centroids change, which costs
 # about a second; below this size that compile dominates a round, so the centroids travel as a
 # single array constant that the generated code reads by reference and compiles once.
-INLINE_MIN_POINTS = 20_000_000
+INLINE_MIN_POINTS = 1_000_000
 
 
 def nearest(features: Sequence[str], centroids: Centroids, inline: bool = False) -> Column:
@@ -162,6 +162,18 @@ def _cluster_schema(features: Sequence[str]) -> StructType:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a cached input at least one partition per core, so every round uses all of them.
+
+    A large input already has far more file splits than cores and is left as it is (no
+    shuffle); only a small one is redistributed, once, before it is cached.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 @contextmanager
 def persisted(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
     """Keep ``df`` cached for the block and release it afterwards (unless it was cached already).
@@ -224,7 +236,7 @@ def fit_many(
     """
     features = tuple(features)
     fits = [KMeansFit(features, {int(i): tuple(map(float, c)) for i, c in init.items()}) for init in inits]
-    with persisted(points.select(*features)) as pts:
+    with persisted(spread(points.select(*features))) as pts:
         inline = pts.count() > INLINE_MIN_POINTS
         for it in range(1, iterations + 1):
             stats = _round_stats(pts, features, [f.centroids for f in fits], inline)

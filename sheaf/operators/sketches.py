@@ -1,0 +1,62 @@
+"""Bounded-memory frequency summaries (Misra-Gries) for approximate per-group heavy hitters.
+
+Each task keeps at most ``k`` counters per group while it reads its rows, one Arrow batch at a
+time: a batch's counts are added to the counters, and whenever a group has more than ``k``
+counters, the (k+1)-th largest value is subtracted from all of them and non-positive ones are
+dropped. The per-task summaries are then added up by Spark with partial aggregation (at most
+``k`` rows per group per task cross the shuffle).
+
+Guarantee (summaries are mergeable): an item's estimate never exceeds its true count and falls
+short of it by at most ``N / (k + 1)``, where ``N`` is the group's number of rows. A group with
+at most ``k`` distinct items in every task is counted exactly.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+
+def _truncate(counts: pd.Series, k: int) -> pd.Series:
+    if len(counts) <= k:
+        return counts
+    counts = counts.sort_values(ascending=False, kind="stable")
+    cut = counts.iloc[k]
+    kept = counts[counts > cut] - cut
+    return kept
+
+
+def misra_gries(df: DataFrame, group: str, item: str, k: int) -> DataFrame:
+    """Approximate counts of ``item`` per ``group``: columns group, item, estimate."""
+    schema = StructType(
+        [df.schema[group], df.schema[item], StructField("estimate", LongType(), False)]
+    )
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters: dict = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            for g, sub in pdf.groupby(group, sort=False, dropna=False):
+                add = sub.groupby(item, sort=False).size()
+                cur = counters.get(g)
+                merged = add if cur is None else cur.add(add, fill_value=0)
+                counters[g] = _truncate(merged.astype("int64"), k)
+        frames = [
+            pd.DataFrame({group: g, item: c.index, "estimate": c.values.astype("int64")})
+            for g, c in counters.items()
+            if len(c)
+        ]
+        if frames:
+            yield pd.concat(frames, ignore_index=True)
+
+    return (
+        df.select(group, item)
+        .mapInPandas(summarise, schema)
+        .groupBy(group, item)
+        .agg(F.sum("estimate").alias("estimate"))
+    )

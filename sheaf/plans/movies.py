@@ -224,3 +224,30 @@ def movies_without_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Distinct catalogue movies with no ratings row at all."""
     rated = ratings.select("movie_id").distinct()
     return movies.select("movie_id", "title", "genres").distinct().join(rated, "movie_id", "left_anti")
+
+
+# Relative count error of the approximate ranking: e = 0.001 x the genre's ratings rows.
+APPROX_ERROR = 0.001
+
+
+def approx_top_movies_per_genre(movies: DataFrame, ratings: DataFrame, n: int = TOP_N,
+                                error: float = APPROX_ERROR) -> DataFrame:
+    """Approximate ``n`` most-rated movies per genre from bounded-memory frequency summaries.
+
+    Each ratings row is paired with every distinct genre of its movie (catalogue broadcast after
+    a size check); Misra-Gries summaries with ``k = ceil(1 / error)`` counters per genre per task
+    estimate the counts. Reported counts are at most the true count and short of it by less than
+    ``error`` times the genre's ratings rows; ranking is by estimate, then movie_id.
+    """
+    from math import ceil
+
+    from sheaf.operators.sketches import misra_gries
+
+    pairs = movie_genres(movies).select("genre", "movie_id", "title").distinct()
+    rows = join_bounded(ratings.select("movie_id"), pairs.select("movie_id", "genre"), "movie_id")
+    est = misra_gries(rows, "genre", "movie_id", ceil(1.0 / error))
+    ranked = top_n_per_group(
+        est.join(pairs, ["genre", "movie_id"], "inner"), ["genre"],
+        [F.col("estimate").desc(), F.col("movie_id").asc()], n,
+    )
+    return ranked.select("genre", "rank", "movie_id", "title", F.col("estimate").alias("rating_count"))
