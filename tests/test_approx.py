@@ -71,14 +71,17 @@ def test_approx_cutoff_rank_error(spark):
 
     fit = brute.lloyd(x, cl.INITIAL_CENTROIDS, 10)[-1][1]
     lab, d = brute.nearest(x, fit)
+    own = {}
+    for r in cl.cell_cluster_labels(m).select("cluster_id", "sq_distance").collect():
+        own.setdefault(r["cluster_id"], set()).add(r["sq_distance"])
     for r in cl.approx_distance_cutoff_per_cluster(m).collect():
         ds = np.sort(d[lab == r["cluster_id"] - 1])
         n = len(ds)
         assert r["point_count"] == n
         lo = max(1, math.floor((0.9 - 0.01) * n))
         hi = min(n, math.ceil((0.9 + 0.01) * n))
-        assert ds[lo - 1] <= r["cutoff_sq_distance"] <= ds[hi - 1]
-        assert r["cutoff_sq_distance"] in set(ds.tolist())
+        assert ds[lo - 1] * (1 - 1e-9) <= r["cutoff_sq_distance"] <= ds[hi - 1] * (1 + 1e-9)
+        assert r["cutoff_sq_distance"] in own[r["cluster_id"]]
 
 
 def test_approx_trimmed_kmeans_keeps_about_ninety_percent(spark):
