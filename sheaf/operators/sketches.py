@@ -21,21 +21,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 
-def _truncate(counts: pd.Series, k: int) -> pd.Series:
-    if len(counts) <= k:
-        return counts
-    counts = counts.sort_values(ascending=False, kind="stable")
-    cut = counts.iloc[k]
-    kept = counts[counts > cut] - cut
-    return kept
-
-
 def misra_gries(df: DataFrame, group: str, item: str, k: int) -> DataFrame:
     """Approximate counts of ``item`` per ``group``: columns group, item, estimate."""
     schema = StructType(
         [df.schema[group], df.schema[item], StructField("estimate", LongType(), False)]
     )
 
+    # Both functions are nested so that they travel to the Python workers by value, without
+    # the workers having to import this package.
+    def truncate(counts: pd.Series) -> pd.Series:
+        if len(counts) <= k:
+            return counts
+        counts = counts.sort_values(ascending=False, kind="stable")
+        cut = counts.iloc[k]
+        return counts[counts > cut] - cut
+
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters: dict = {}
         for pdf in batches:
@@ -45,7 +45,7 @@ def misra_gries(df: DataFrame, group: str, item: str, k: int) -> DataFrame:
                 add = sub.groupby(item, sort=False).size()
                 cur = counters.get(g)
                 merged = add if cur is None else cur.add(add, fill_value=0)
-                counters[g] = _truncate(merged.astype("int64"), k)
+                counters[g] = truncate(merged.astype("int64"))
         frames = [
             pd.DataFrame({group: g, item: c.index, "estimate": c.values.astype("int64")})
             for g, c in counters.items()
