@@ -37,10 +37,11 @@ def _keep_count(n: Column, fraction: float) -> Column:
     return F.floor(n.cast("double") * F.lit(float(fraction))).cast("long")
 
 
-def _narrow(df: DataFrame, groups: DataFrame, by: Sequence[str], value: str, band: float, accuracy: int) -> DataFrame:
+def _narrow(df: DataFrame, groups: DataFrame, by: Sequence[str], value: str, band: float, accuracy: int,
+            n_groups: int) -> DataFrame:
     """A tighter approximate bracket around the wanted rank, from the rows inside the current one."""
     # Narrowing: the wanted rank relative to the rows already inside the current bracket.
-    inside = join_bounded(df, groups, list(by)).where(
+    inside = join_bounded(df, groups, list(by), rows=n_groups).where(
         (F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi"))
     )
     lo_p = F.greatest(F.lit(0.0), F.col("rel") - F.lit(band))
@@ -52,7 +53,7 @@ def _narrow(df: DataFrame, groups: DataFrame, by: Sequence[str], value: str, ban
     idx_lo = F.floor(lo_p * 1000).cast("int")
     idx_hi = F.ceil(hi_p * 1000).cast("int")
     return (
-        join_bounded(qs, groups.select(*by, "rel"), list(by))
+        join_bounded(qs, groups.select(*by, "rel"), list(by), rows=n_groups)
         .select(*by, F.array(F.col("grid")[idx_lo], F.col("grid")[idx_hi]).alias("q"))
     )
 
@@ -86,20 +87,22 @@ def lowest_fraction_cuts(
         .withColumn("keep", _keep_count(F.col("n"), fraction))
         .checkpoint(eager=True)
     )
+    # Every per-group table below has at most one row per group, so one count bounds them all.
+    n_groups = sizes.count()
     groups = (
         sizes.where(F.col("keep") > 0)
         .select(*by, "n", "keep", F.lit(0).cast("long").alias("base"), F.col("n").alias("rows"),
                 F.lit(-INF).alias("lo"), F.lit(INF).alias("hi"), F.col("q")[0].alias("qlo"), F.col("q")[1].alias("qhi"))
     )
     for round_no in range(max_rounds):
-        groups = _settle(slim, groups, by, value).checkpoint(eager=True)
+        groups = _settle(slim, groups, by, value, n_groups).checkpoint(eager=True)
         widest = groups.agg(F.max("rows")).first()[0]
         if widest is None or widest <= max_band_rows or round_no == max_rounds - 1:
             break
         wide = groups.where(F.col("rows") > max_band_rows).withColumn(
             "rel", (F.col("keep") - F.col("base")).cast("double") / F.col("rows")
         )
-        q = _narrow(slim, wide, by, value, band, accuracy)
+        q = _narrow(slim, wide, by, value, band, accuracy, n_groups)
         groups = (
             groups.join(q, by, "left")
             .withColumn("qlo", F.coalesce(F.col("q")[0], F.col("lo")))
@@ -107,7 +110,7 @@ def lowest_fraction_cuts(
             .drop("q")
         )
 
-    inside = join_bounded(slim, groups.select(*by, "base", "keep", "lo", "hi"), by).where(
+    inside = join_bounded(slim, groups.select(*by, "base", "keep", "lo", "hi"), by, rows=n_groups).where(
         (F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi"))
     )
     copies = inside.groupBy(*by, "base", "keep", *order).agg(F.count(F.lit(1)).alias("w"))
@@ -125,9 +128,9 @@ def lowest_fraction_cuts(
     )
 
 
-def _settle(slim: DataFrame, groups: DataFrame, by: list[str], value: str) -> DataFrame:
+def _settle(slim: DataFrame, groups: DataFrame, by: list[str], value: str, n_groups: int) -> DataFrame:
     """Check each proposed bracket ``[qlo, qhi]`` with exact counts; keep it only if it holds the cut."""
-    probe = join_bounded(slim.select(*by, value), groups.select(*by, "qlo", "qhi", "lo", "hi"), by)
+    probe = join_bounded(slim.select(*by, value), groups.select(*by, "qlo", "qhi", "lo", "hi"), by, rows=n_groups)
     v = F.col(value)
     counts = probe.groupBy(*by).agg(
         F.count(F.when((v >= F.col("lo")) & (v < F.col("qlo")), 1)).alias("below_q"),
@@ -168,7 +171,8 @@ def split_lowest_fraction(
     if cuts is None:
         cuts = lowest_fraction_cuts(df, by, order, fraction, **options)
     cols = df.columns
-    j = join_bounded(df, cuts.where(F.col("cut").isNotNull()).select(*by, "cut", "take"), by, how="left")
+    j = join_bounded(df, cuts.where(F.col("cut").isNotNull()).select(*by, "cut", "take"), by, how="left",
+                     rows=cuts.count())
     key = F.struct(*[F.col(c) for c in order])
     cut = F.col("cut")
     clear = j.where(cut.isNull() | (key != cut)).select(*cols, (cut.isNotNull() & (key < cut)).alias(flag))
