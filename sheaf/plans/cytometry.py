@@ -52,17 +52,18 @@ GROUP BY sample_id
 
 def gate_rejects_per_sample(measurements: DataFrame) -> DataFrame:
     """Per trimmed sample: all rows, valid rows and rejected rows by reason."""
-    tagged = measurements.select(
-        strip_ws("sample_id").alias("sample_id"), gate_reason(SCATTER_BOUNDS).alias("reason")
-    )
+    tagged = measurements.select("sample_id", gate_reason(SCATTER_BOUNDS).alias("reason"))
     r = F.col("reason")
-    return tagged.groupBy("sample_id").agg(
+    per_raw = tagged.groupBy("sample_id").agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count(F.when(r == "valid", 1)).alias("valid_rows"),
         F.count(F.when(r == "null_channel", 1)).alias("null_channel_rows"),
         F.count(F.when(r == "low", 1)).alias("low_rows"),
         F.count(F.when(r == "high", 1)).alias("high_rows"),
     )
+    return _per_raw_then_trimmed(
+        per_raw, ["total_rows", "valid_rows", "null_channel_rows", "low_rows", "high_rows"]
+    )
 
 
 MEASUREMENTS_PER_SAMPLE_SQL = f"""
@@ -70,9 +71,23 @@ SELECT sample_id, count(*) AS measurement_count FROM ({VALID_MEASUREMENTS_SQL})
 """
 
 
+def _per_raw_then_trimmed(per_raw: DataFrame, measures: list[str]) -> DataFrame:
+    """Re-key per-raw-id totals by the trimmed sample id and add them up.
+
+    Counting by the raw id first keeps the white-space stripping off the per-row path: it runs
+    once per distinct raw id (a catalogue-sized set) instead of once per measurement.
+    """
+    return (
+        per_raw.select(strip_ws("sample_id").alias("sample_id"), *measures)
+        .groupBy("sample_id")
+        .agg(*[F.sum(m).alias(m) for m in measures])
+    )
+
+
 def measurements_per_sample(measurements: DataFrame) -> DataFrame:
     """Valid measurements per trimmed sample id; samples need not be registered."""
-    return count_per_key(valid_measurements(measurements), "sample_id", "measurement_count")
+    per_raw = count_per_key(range_gate(measurements, SCATTER_BOUNDS), "sample_id", "measurement_count")
+    return _per_raw_then_trimmed(per_raw, ["measurement_count"])
 
 
 SAMPLE_RESEARCHERS_SQL = f"""
@@ -166,11 +181,12 @@ GROUP BY sample_id
 def samples_without_experiment(experiments: DataFrame, measurements: DataFrame) -> DataFrame:
     """Measured samples with no experiments row, with their total and valid row counts."""
     valid = F.col("fsc_a").between(1, 150000) & F.col("ssc_a").between(1, 150000)
-    per_sample = (
-        measurements.select(strip_ws("sample_id").alias("sample_id"), valid.alias("valid"))
+    per_raw = (
+        measurements.select("sample_id", valid.alias("valid"))
         .groupBy("sample_id")
         .agg(F.count(F.lit(1)).alias("total_rows"), F.count(F.when(F.col("valid"), 1)).alias("valid_rows"))
     )
+    per_sample = _per_raw_then_trimmed(per_raw, ["total_rows", "valid_rows"])
     registered = experiments.select(strip_ws("sample_id").alias("sample_id")).distinct()
     return per_sample.join(registered, "sample_id", "left_anti")
 
@@ -208,13 +224,13 @@ FROM ({VALID_MEASUREMENTS_SQL}) GROUP BY sample_id HAVING skipped_rows > 0
 
 def nonfinite_marker_rows(measurements: DataFrame) -> DataFrame:
     """Per sample, valid rows that clustering skips because a marker is null, NaN or infinite."""
-    return (
-        valid_measurements(measurements)
+    per_raw = (
+        range_gate(measurements, SCATTER_BOUNDS)
         .select("sample_id", all_finite(MARKERS).alias("finite"))
         .groupBy("sample_id")
         .agg(F.count(F.when(~F.col("finite"), 1)).alias("skipped_rows"), F.count(F.lit(1)).alias("valid_rows"))
-        .where(F.col("skipped_rows") > 0)
     )
+    return _per_raw_then_trimmed(per_raw, ["skipped_rows", "valid_rows"]).where(F.col("skipped_rows") > 0)
 
 
 REPORT_COLUMNS = [("researcher", "string"), ("measurement_count", "bigint")]

@@ -15,10 +15,12 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from sheaf.functions.numeric import is_usable
 from sheaf.operators import kmeans as km
+from sheaf.functions.text import strip_ws
+from sheaf.operators.gate import range_gate
 from sheaf.operators.joins import join_bounded
 from sheaf.operators.topn import top_n_per_group
 from sheaf.plans import clustering, cytometry, movies
-from sheaf.schemas import MARKERS
+from sheaf.schemas import MARKERS, SCATTER_BOUNDS
 from sheaf.streaming import snapshots
 
 
@@ -109,14 +111,25 @@ RESEARCHER_COUNTS = StructType([StructField("researcher", StringType()), StructF
 
 
 def sample_counts_stream(measurements: DataFrame) -> DataFrame:
-    """Streaming count of valid measurements per trimmed sample (state: one row per sample)."""
-    return cytometry.valid_measurements(measurements).groupBy("sample_id").agg(
+    """Streaming count of valid measurements per raw sample id (state: one row per raw id).
+
+    White space is stripped from the keys when a batch is published, once per distinct id.
+    """
+    return range_gate(measurements, SCATTER_BOUNDS).groupBy("sample_id").agg(
         F.count(F.lit(1)).alias("measurement_count")
     )
 
 
+def _trimmed(per_raw: DataFrame) -> DataFrame:
+    return (
+        per_raw.select(strip_ws("sample_id").alias("sample_id"), "measurement_count")
+        .groupBy("sample_id")
+        .agg(F.sum("measurement_count").alias("measurement_count"))
+    )
+
+
 def keep_measurements_per_sample(measurements: DataFrame, table: str, checkpoint: str) -> None:
-    run_available(sample_counts_stream(measurements), checkpoint, lambda b, i: snapshots.publish(b, table, i))
+    run_available(sample_counts_stream(measurements), checkpoint, lambda b, i: snapshots.publish(_trimmed(b), table, i))
 
 
 def measurements_per_sample(spark: SparkSession, table: str) -> DataFrame:
@@ -131,7 +144,7 @@ def keep_measurements_per_researcher(measurements: DataFrame, experiments: DataF
 
     def publish(batch: DataFrame, i: int) -> None:
         per = (
-            credits.join(batch, "sample_id", "inner")
+            credits.join(_trimmed(batch), "sample_id", "inner")
             .groupBy("researcher")
             .agg(F.sum(F.col("credits") * F.col("measurement_count")).alias("measurement_count"))
             .where(F.col("measurement_count") > 0)
