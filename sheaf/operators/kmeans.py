@@ -9,15 +9,15 @@ Several models (for example one per ``k``) can be fitted together, sharing each
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
+from sheaf.operators.caching import persisted, spread
+
 Centroids = Mapping[int, Sequence[float]]
 
 
@@ -162,34 +162,6 @@ def _cluster_schema(features: Sequence[str]) -> StructType:
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a cached input at least one partition per core, so every round uses all of them.
-
-    A large input already has far more file splits than cores and is left as it is (no
-    shuffle); only a small one is redistributed, once, before it is cached.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-@contextmanager
-def persisted(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
-    """Keep ``df`` cached for the block and release it afterwards (unless it was cached already).
-
-    A lost cached block is rebuilt from the lineage, which is a scan and a filter.
-    """
-    already = df.is_cached
-    if not already:
-        df.persist(level)
-    try:
-        yield df
-    finally:
-        if not already:
-            df.unpersist()
-
-
 def _round_stats(points: DataFrame, features: Sequence[str], models: Sequence[Centroids],
                  inline: bool = False) -> list[dict]:
     """For each model: per cluster count, coordinate means and squared-distance total, one scan."""

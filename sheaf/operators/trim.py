@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheaf.operators.joins import join_bounded
+from sheaf.operators.caching import persisted
 from sheaf.session import ensure_checkpoint_dir
 
 INF = float("inf")
@@ -76,10 +77,16 @@ def lowest_fraction_cuts(
     be non-null and not NaN.
     """
     by, order = list(by), list(order)
-    value = order[0]
-    slim = df.select(*by, *order)
-
     ensure_checkpoint_dir(df.sparkSession)
+    # The cut is found in three passes over the same few columns; they are cached for those
+    # passes only. The cut table is checkpointed, so the cache is released before returning.
+    with persisted(df.select(*by, *order)) as slim:
+        return _cuts(slim, by, order, fraction, accuracy, band, max_band_rows, max_rounds)
+
+
+def _cuts(slim: DataFrame, by: list[str], order: list[str], fraction: float, accuracy: int, band: float,
+          max_band_rows: int, max_rounds: int) -> DataFrame:
+    value = order[0]
     lo_p, hi_p = max(0.0, fraction - band), min(1.0, fraction + band)
     sizes = (
         slim.groupBy(*by)
