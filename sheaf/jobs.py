@@ -389,3 +389,15 @@ def incremental_sample_counts_merge(spark: SparkSession, folder: str) -> DataFra
 
 def approx_top_movies_per_genre(spark: SparkSession, folder: str) -> DataFrame:
     return movies.approx_top_movies_per_genre(t.movies(spark, folder), t.ratings(spark, folder))
+
+
+def ratings_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    return movies.ratings_per_user(t.ratings(spark, folder))
+
+
+def duplicate_measurement_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return cytometry.duplicate_measurement_rows(t.measurements(spark, folder))
+
+
+def sample_marker_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return cytometry.sample_marker_summary(t.measurements(spark, folder))

@@ -16,7 +16,7 @@ from sheaf.operators.gate import gate_reason, range_gate
 from sheaf.operators.rollups import count_per_key
 from sheaf.operators.tags import explode_tags
 from sheaf.plans.sqltext import strip_sql as _strip_sql
-from sheaf.schemas import MARKERS, SCATTER_BOUNDS
+from sheaf.schemas import MARKERS, MEASUREMENT_COLUMNS, SCATTER_BOUNDS
 
 VALID_MEASUREMENTS_SQL = f"""
 SELECT {_strip_sql('sample_id')} AS sample_id, ly6c, cd11b, sca1 FROM measurements
@@ -246,3 +246,56 @@ def researcher_report_tsv(spark, experiments: DataFrame, measurements: DataFrame
     report = measurements_per_researcher_unordered(experiments, measurements)
     write_tsv_report(report, path, [F.col("measurement_count").desc(), F.col("researcher").asc()])
     return read_tsv_report(spark, path, REPORT_COLUMNS)
+
+
+DUPLICATE_MEASUREMENT_ROWS_SQL = f"""
+SELECT sample_id, count(*) AS copy_groups, sum(n - 1) AS extra_copies
+FROM (SELECT {_strip_sql('sample_id')} AS sample_id, n FROM (
+        SELECT sample_id, count(*) AS n FROM measurements
+        GROUP BY {', '.join(MEASUREMENT_COLUMNS)}) WHERE n > 1)
+GROUP BY sample_id
+"""
+
+
+def duplicate_measurement_rows(measurements: DataFrame) -> DataFrame:
+    """Per trimmed sample: distinct measurement rows that occur more than once, and the extra copies.
+
+    Copies of a row count as separate cells in every job, so they weigh twice in k-means and in
+    the researcher credit.
+    """
+    cols = measurements.columns
+    repeats = (
+        measurements.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > 1)
+        .select(strip_ws("sample_id").alias("sample_id"), "n")
+    )
+    return repeats.groupBy("sample_id").agg(
+        F.count(F.lit(1)).alias("copy_groups"), F.sum(F.col("n") - 1).alias("extra_copies")
+    )
+
+
+SAMPLE_MARKER_SUMMARY_SQL = f"""
+SELECT sample_id, marker, count(*) AS value_count, avg(value) AS mean, stddev_samp(value) AS stddev,
+       min(value) AS min_value, max(value) AS max_value
+FROM (UNPIVOT ({VALID_MEASUREMENTS_SQL}) ON ly6c, cd11b, sca1 INTO NAME marker VALUE value)
+WHERE isfinite(value)
+GROUP BY sample_id, marker
+"""
+
+
+def sample_marker_summary(measurements: DataFrame) -> DataFrame:
+    """Per trimmed sample and marker: finite valid values, their mean, spread, least and greatest.
+
+    A quality check before clustering: samples whose markers sit far from the others, or carry
+    few finite values, stand out. One row per (sample_id, marker) with at least one finite value.
+    """
+    long = valid_measurements(measurements).unpivot(
+        "sample_id", list(MARKERS), "marker", "value"
+    ).where(F.col("value").isNotNull() & ~F.isnan("value") & (F.abs("value") != F.lit(float("inf"))))
+    return long.groupBy("sample_id", "marker").agg(
+        F.count(F.lit(1)).alias("value_count"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("stddev"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )

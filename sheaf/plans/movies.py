@@ -251,3 +251,26 @@ def approx_top_movies_per_genre(movies: DataFrame, ratings: DataFrame, n: int =
         [F.col("estimate").desc(), F.col("movie_id").asc()], n,
     )
     return ranked.select("genre", "rank", "movie_id", "title", F.col("estimate").alias("rating_count"))
+
+
+RATINGS_PER_USER_SQL = """
+SELECT user_id, count(*) AS rating_rows, count(*) FILTER (WHERE isfinite(rating)) AS usable_rows,
+       sum(rating) FILTER (WHERE isfinite(rating)) AS rating_sum,
+       sum(rating) FILTER (WHERE isfinite(rating)) / count(*) FILTER (WHERE isfinite(rating)) AS avg_rating
+FROM ratings GROUP BY user_id
+"""
+
+
+def ratings_per_user(ratings: DataFrame) -> DataFrame:
+    """Per rater: ratings rows, usable ratings, their sum and mean (null when none is usable).
+
+    A few raters give a large share of all ratings; this table shows who weighs on the genre
+    roll-ups.
+    """
+    usable = is_usable("rating")
+    s = F.sum(F.when(usable, F.col("rating")))
+    n = F.count(F.when(usable, 1))
+    return ratings.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("rating_rows"), n.alias("usable_rows"), s.alias("rating_sum"),
+        (s / F.when(n > 0, n)).alias("avg_rating"),
+    )

@@ -33,6 +33,9 @@ CASES = {
     "samples_without_experiment": cytometry.SAMPLES_WITHOUT_EXPERIMENT_SQL,
     "researchers_without_measurements": cytometry.RESEARCHERS_WITHOUT_MEASUREMENTS_SQL,
     "nonfinite_marker_rows": cytometry.NONFINITE_MARKER_ROWS_SQL,
+    "ratings_per_user": movies.RATINGS_PER_USER_SQL,
+    "duplicate_measurement_rows": cytometry.DUPLICATE_MEASUREMENT_ROWS_SQL,
+    "sample_marker_summary": cytometry.SAMPLE_MARKER_SUMMARY_SQL,
 }
 
 ORDERED = {"measurements_per_researcher"}
@@ -43,4 +46,4 @@ ORDERED = {"measurements_per_researcher"}
 def test_job_matches_sql(spark, name, scale):
     folder = os.path.join(data_root(), scale)
     df = getattr(jobs, name)(spark, folder)
-    assert_matches_sql(df, folder, CASES[name], ordered=name in ORDERED)
+    assert_matches_sql(df, folder, CASES[name], ordered=name in ORDERED, rel=1e-9)
