@@ -6,7 +6,6 @@ import math
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from sheaf import jobs
 from sheaf.operators.sketches import misra_gries

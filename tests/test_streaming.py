@@ -136,3 +136,23 @@ def test_incremental_merges_are_idempotent(spark, sf):
     exp = loaded.where(F.col("fsc_a").between(1, 150000) & F.col("ssc_a").between(1, 150000)).groupBy("sample_id").count()
     assert_rows_equal([tuple(r) for r in counts.totals().collect()], [tuple(r) for r in exp.collect()])
     assert incremental.quarantined(spark, f"{root}/q").count() == delivery.quarantine_measurement_lines(lines).count()
+
+
+def test_daily_genre_ratings_match_batch_on_closed_days(spark, sf):
+    ratings, movie_table = t.ratings(spark, sf), t.movies(spark, sf)
+    src, root = tempfile.mkdtemp(), tempfile.mkdtemp()
+    # One file, so no row can be late relative to an earlier batch.
+    _land([ratings], src, 0)
+    rollups.keep_daily_genre_ratings(_stream_dir(spark, RATINGS, f"{src}/*"), movie_table, f"{root}/t", f"{root}/c", "7 days")
+    got = rollups.daily_genre_ratings(spark, f"{root}/t")
+    latest = ratings.agg(F.max("rated_at")).first()[0]
+    rbg = movies.ratings_by_genre(movie_table, ratings).where(F.col("rated_at").isNotNull())
+    exp = (
+        rbg.groupBy(F.date_format(F.window("rated_at", "1 day")["start"], "yyyy-MM-dd").alias("day"), "genre")
+        .agg(F.count(F.lit(1)).alias("rating_count"), F.sum("rating").alias("rating_sum"))
+        .withColumn("avg_rating", F.col("rating_sum") / F.col("rating_count"))
+    )
+    closed = F.to_timestamp("day") + F.expr("INTERVAL 1 DAY") <= F.lit(latest) - F.expr("INTERVAL 7 DAYS")
+    exp_closed = exp.where(closed)
+    assert exp_closed.count() > 0
+    assert_rows_equal([tuple(r) for r in got.where(closed).collect()], [tuple(r) for r in exp_closed.collect()])
