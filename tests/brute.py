@@ -1,4 +1,4 @@
-"""Brute-force NumPy versions of the clustering steps, used as independent references."""
+"""Brute-force NumPy versions of the clustering steps, used as independent checks."""
 
 from __future__ import annotations
 
