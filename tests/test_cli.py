@@ -53,3 +53,27 @@ def test_kmeans_and_genre_cli(spark, delivered):
         [tuple(r) for r in spark.read.parquet(out2).collect()],
         [tuple(r) for r in jobs.avg_rating_per_genre_from_files(spark, folder).collect()],
     )
+
+
+def test_trimmed_report_and_table_mode(spark, delivered):
+    folder, files = delivered
+    cols = [("cluster_id", "int"), ("measurement_count", "bigint"), ("ly6c", "double"), ("cd11b", "double"), ("sca1", "double")]
+    out = os.path.join(tempfile.mkdtemp(), "t")
+    cli.run(["trimmed-kmeans-report", "--files", f"{files}/measurements_*.csv", "--output", out], spark)
+    back = read_tsv_report(spark, out, cols).drop("line_no")
+    assert_rows_equal([tuple(r) for r in back.collect()],
+                      [tuple(r) for r in jobs.trimmed_kmeans_report_from_files(spark, folder).collect()])
+    out2 = os.path.join(tempfile.mkdtemp(), "r")
+    cli.run(["researcher-report", "--tables", folder, "--output", out2], spark)
+    back2 = read_tsv_report(spark, out2, [("researcher", "string"), ("measurement_count", "bigint")]).orderBy("line_no")
+    assert [(r["researcher"], r["measurement_count"]) for r in back2.collect()] == [
+        tuple(r) for r in jobs.measurements_per_researcher(spark, folder).collect()
+    ]
+
+
+def test_load_catalogues_cli(spark, delivered):
+    folder, files = delivered
+    out = os.path.join(tempfile.mkdtemp(), "c")
+    cli.run(["load-catalogues", "--files", f"{files}/movies.csv", f"{files}/experiments.csv", "--output", out], spark)
+    assert spark.read.parquet(f"{out}/movies").count() == jobs.load_movie_lines(spark, folder).count()
+    assert spark.read.parquet(f"{out}/quarantine").count() == jobs.quarantine_catalog_lines(spark, folder).count()
