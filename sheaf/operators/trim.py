@@ -11,7 +11,8 @@ each group in a single task; here the work stays spread out:
    approximation. While a bracket still holds many rows it is narrowed the same way.
 3. Only rows inside the bracket are ranked. Identical keys are collapsed first, so copies of a
    row count as one weighted entry and cannot pile up in one task. The running weight finds the
-   cut key and how many of its copies are kept.
+   cut key and how many of its copies are kept. A bracket that shrinks to a single value while
+   still holding many rows is resolved on the next order column, recursively.
 4. Every row is then compared with its group's cut key in a projection: below is kept, above is
    dropped. Rows equal to the cut key share the remaining quota by partition, using per-partition
    counts, so even a huge block of tied copies is split across tasks.
@@ -98,17 +99,33 @@ def _cuts(slim: DataFrame, by: list[str], order: list[str], fraction: float, acc
     n_groups = sizes.count()
     groups = (
         sizes.where(F.col("keep") > 0)
-        .select(*by, "n", "keep", F.lit(0).cast("long").alias("base"), F.col("n").alias("rows"),
+        .select(*by, "keep", F.lit(0).cast("long").alias("base"), F.col("n").alias("rows"),
                 F.lit(-INF).alias("lo"), F.lit(INF).alias("hi"), F.col("q")[0].alias("qlo"), F.col("q")[1].alias("qhi"))
     )
+    cut = _cut_at_rank(slim, by, order, groups, n_groups, accuracy, band, max_band_rows, max_rounds)
+    return (
+        sizes.select(*by, "n", "keep").join(cut, by, "left")
+        .select(*by, "n", "keep", "cut", F.coalesce("take", F.lit(0)).alias("take"))
+        .checkpoint(eager=True)
+    )
+
+
+def _cut_at_rank(slim: DataFrame, by: list[str], order: list[str], groups: DataFrame, n_groups: int,
+                 accuracy: int, band: float, max_band_rows: int, max_rounds: int) -> DataFrame:
+    """The row at rank ``keep`` (1-based, under ``order``) of each group, and copies of it to keep.
+
+    ``groups`` holds ``by``, ``keep``, ``base`` (rows known to lie below ``lo``), ``rows``
+    (rows inside ``[lo, hi]``), ``lo``, ``hi`` and a proposed bracket ``qlo``, ``qhi``.
+    Returns ``by``, ``cut`` (struct of the order columns) and ``take``.
+    """
+    value = order[0]
     for round_no in range(max_rounds):
         groups = _settle(slim, groups, by, value, n_groups).checkpoint(eager=True)
-        widest = groups.agg(F.max("rows")).first()[0]
-        if widest is None or widest <= max_band_rows or round_no == max_rounds - 1:
+        # Only brackets that are still wide and can still shrink are narrowed again.
+        wide = groups.where((F.col("rows") > max_band_rows) & (F.col("lo") < F.col("hi")))
+        if round_no == max_rounds - 1 or wide.limit(1).count() == 0:
             break
-        wide = groups.where(F.col("rows") > max_band_rows).withColumn(
-            "rel", (F.col("keep") - F.col("base")).cast("double") / F.col("rows")
-        )
+        wide = wide.withColumn("rel", (F.col("keep") - F.col("base")).cast("double") / F.col("rows"))
         q = _narrow(slim, wide, by, value, band, accuracy, n_groups)
         groups = (
             groups.join(q, by, "left")
@@ -117,6 +134,35 @@ def _cuts(slim: DataFrame, by: list[str], order: list[str], fraction: float, acc
             .drop("q")
         )
 
+    parts = []
+    if len(order) > 1:
+        # A large band that is one single value cannot shrink on that value: rank its rows on the
+        # next order columns instead, at the rank that remains after the rows below it.
+        stuck = groups.where((F.col("rows") > max_band_rows) & (F.col("lo") == F.col("hi")))
+        if stuck.limit(1).count() > 0:
+            sub_slim = join_bounded(slim, stuck.select(*by, F.col("lo").alias("_v0")), by, rows=n_groups).where(
+                F.col(value) == F.col("_v0")
+            ).select(*by, *order[1:])
+            sub_groups = stuck.select(
+                *by, (F.col("keep") - F.col("base")).alias("keep"), F.lit(0).cast("long").alias("base"), "rows",
+                F.lit(-INF).alias("lo"), F.lit(INF).alias("hi"),
+                ((F.col("keep") - F.col("base")).cast("double") / F.col("rows")).alias("rel"),
+            )
+            q = _narrow(sub_slim, sub_groups, by, order[1], band, accuracy, n_groups)
+            sub_groups = sub_groups.drop("rel").join(q, by, "left").select(
+                *by, "keep", "base", "rows", "lo", "hi", F.col("q")[0].alias("qlo"), F.col("q")[1].alias("qhi")
+            )
+            sub = _cut_at_rank(sub_slim, by, order[1:], sub_groups, n_groups, accuracy, band, max_band_rows, max_rounds)
+            v0 = stuck.select(*by, F.col("lo").alias("_v0"))
+            parts.append(
+                sub.join(v0, by, "inner").select(
+                    *by,
+                    F.struct(F.col("_v0").alias(value), *[F.col("cut")[c].alias(c) for c in order[1:]]).alias("cut"),
+                    "take",
+                )
+            )
+            groups = groups.join(stuck.select(*by), by, "left_anti")
+
     inside = join_bounded(slim, groups.select(*by, "base", "keep", "lo", "hi"), by, rows=n_groups).where(
         (F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi"))
     )
@@ -128,11 +174,9 @@ def _cuts(slim: DataFrame, by: list[str], order: list[str], fraction: float, acc
         F.struct(*[F.col(c) for c in order]).alias("cut"),
         (F.col("keep") - (F.col("cum") - F.col("w"))).alias("take"),
     )
-    return (
-        sizes.select(*by, "n", "keep").join(cut, by, "left")
-        .select(*by, "n", "keep", "cut", F.coalesce("take", F.lit(0)).alias("take"))
-        .checkpoint(eager=True)
-    )
+    for p in parts:
+        cut = cut.unionByName(p)
+    return cut
 
 
 def _settle(slim: DataFrame, groups: DataFrame, by: list[str], value: str, n_groups: int) -> DataFrame:
@@ -150,7 +194,7 @@ def _settle(slim: DataFrame, groups: DataFrame, by: list[str], value: str, n_gro
         & (new_base < F.col("keep")) & (F.col("keep") <= F.col("base") + F.col("upto_q"))
     )
     return g.select(
-        *by, "n", "keep",
+        *by, "keep",
         F.when(holds, new_base).otherwise(F.col("base")).alias("base"),
         F.when(holds, F.col("upto_q") - F.col("below_q")).otherwise(F.col("rows")).alias("rows"),
         F.when(holds, F.col("qlo")).otherwise(F.col("lo")).alias("lo"),

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,14 @@ def read_tsv_report(spark: SparkSession, path: str, columns: Sequence[tuple[str,
 
     Fields are split on tabs; an empty field reads back as the empty string.
     """
-    lines = lines_from_files(spark, f"{path.rstrip('/')}/part-*")
+    try:
+        lines = lines_from_files(spark, f"{path.rstrip('/')}/part-*")
+    except AnalysisException as e:
+        # An empty report may be written without any part file.
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
+        schema = ", ".join(["line_no bigint", *[f"`{n}` {t}" for n, t in columns]])
+        return spark.createDataFrame([], schema)
     fields = F.split(F.col("line"), "\t", -1)
     return lines.select(
         "line_no", *[F.get(fields, i).cast(t).alias(n) for i, (n, t) in enumerate(columns)]

@@ -90,3 +90,14 @@ def test_nested_lists_round_trip(spark):
     top = jobs.top_movies_per_genre(spark, folder)
     assert_rows_equal([tuple(r) for r in flat.collect()], [tuple(r) for r in top.collect()])
     assert all(0 < len(r["top_movies"]) <= movies.TOP_N for r in back.collect())
+
+
+def test_empty_report_round_trip(spark):
+    from sheaf.sources.reports import read_tsv_report, write_tsv_report
+    from pyspark.sql import functions as F
+
+    empty = spark.createDataFrame([], "researcher string, measurement_count bigint")
+    path = os.path.join(tempfile.mkdtemp(prefix="sheaf-empty-"), "r")
+    write_tsv_report(empty, path, [F.col("measurement_count").desc()])
+    back = read_tsv_report(spark, path, [("researcher", "string"), ("measurement_count", "bigint")])
+    assert back.count() == 0 and back.columns == ["line_no", "researcher", "measurement_count"]

@@ -128,3 +128,22 @@ def test_lowest_fraction_per_sample_matches_brute_force(spark, sf001):
         if k:
             exp[s] = (k, sorted(vs)[k - 1])
     assert got == exp
+
+
+def test_single_value_band_ranks_on_tie_breaks(spark):
+    # 2,500 rows share one value at the cut but differ in the tie-break column; with a small band
+    # limit the cut is found by ranking those rows on the tie-break instead.
+    rng = np.random.default_rng(11)
+    tb = rng.permutation(2500).astype(float)
+    rows = [("g", 1.0, float(t)) for t in tb] + [("g", float(v), 0.0) for v in rng.random(500) * 0.9]
+    rows += [("h", float(v), 0.0) for v in rng.random(40)]
+    df = spark.createDataFrame(rows, "g string, v double, t double").repartition(5)
+    cuts = {r["g"]: r for r in lowest_fraction_cuts(df, ["g"], ["v", "t"], 0.9, max_band_rows=50, band=0.01).collect()}
+    ordered = sorted((v, t) for g, v, t in rows if g == "g")
+    k = math.floor(len(ordered) * 0.9)
+    assert (cuts["g"]["cut"]["v"], cuts["g"]["cut"]["t"]) == ordered[k - 1]
+    assert cuts["g"]["take"] == 1
+    kept = keep_lowest_fraction(df, ["g"], ["v", "t"], 0.9, max_band_rows=50, band=0.01)
+    got = sorted((r["v"], r["t"]) for r in kept.where(F.col("g") == "g").collect())
+    assert got == ordered[:k]
+    assert kept.where(F.col("g") == "h").count() == 36
