@@ -209,9 +209,13 @@ def fit_many(
     features = tuple(features)
     fits = [KMeansFit(features, {int(i): tuple(map(float, c)) for i, c in init.items()}) for init in inits]
     with persisted(spread(points.select(*features))) as pts:
-        inline = pts.count() > INLINE_MIN_POINTS
+        # The first round also fills the cache and counts the points; the centroid form for
+        # the later rounds is chosen from that count.
+        inline = False
         for it in range(1, iterations + 1):
             stats = _round_stats(pts, features, [f.centroids for f in fits], inline)
+            if it == 1 and stats:
+                inline = sum(v[0] for v in stats[0].values()) > INLINE_MIN_POINTS
             for fit, s in zip(fits, stats):
                 old = fit.centroids
                 counts = {i: (s[i][0] if i in s else 0) for i in old}
