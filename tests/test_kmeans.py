@@ -126,3 +126,17 @@ def test_seeded_random_init_is_reproducible(spark, sf001):
     init = cl.seeded_random_centroids(5, 3, 7)
     assert all(0.0 <= v < 1.0 for c in init.values() for v in c)
     assert sum(r["measurement_count"] for r in a) == x.shape[0]
+
+
+def test_literal_and_array_forms_fit_alike(spark, sf001, monkeypatch):
+    folder, m, x = sf001
+    pts = cl.clustering_points(m).select(*FEATURES)
+    inits = [cl.initial_centroids(k) for k in (2, 5)]
+    array_fits = km.fit_many(pts, FEATURES, inits, 4)
+    monkeypatch.setattr(km, "INLINE_MIN_POINTS", 0)
+    literal_fits = km.fit_many(pts, FEATURES, inits, 4)
+    for a, b in zip(array_fits, literal_fits):
+        assert [r.counts for r in a.rounds] == [r.counts for r in b.rounds]
+        for ra, rb in zip(a.rounds, b.rounds):
+            for i in ra.centroids:
+                np.testing.assert_allclose(ra.centroids[i], rb.centroids[i], rtol=1e-12)
