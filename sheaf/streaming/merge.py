@@ -56,16 +56,16 @@ class TotalsTable:
         df = self._read(part, schema)
         return df.where((F.col("version") == head[0]) & (F.col("attempt") == head[1])).select(*schema.fieldNames())
 
-    def totals(self) -> DataFrame:
+    def totals(self, head: tuple[int, str] | None = None) -> DataFrame:
         """The latest committed totals (empty before the first merge)."""
-        head = self._head()
+        head = head or self._head()
         if head is None:
             return self.spark.createDataFrame([], self.schema)
         return self._at("data", self.schema, head)
 
-    def applied(self) -> set[str]:
+    def applied(self, head: tuple[int, str] | None = None) -> set[str]:
         """Ids of the batches merged into the latest committed version."""
-        head = self._head()
+        head = head or self._head()
         if head is None:
             return set()
         return {r["batch_id"] for r in self._at("applied", _APPLIED, head).collect()}
@@ -73,10 +73,10 @@ class TotalsTable:
     def merge(self, batch_id: str, partial: DataFrame) -> bool:
         """Upsert one batch's partial totals; returns False when the batch was already applied."""
         head = self._head()
-        done = self.applied()
+        done = self.applied(head)
         if str(batch_id) in done:
             return False
-        current = self.totals()
+        current = self.totals(head)
         merged = (
             current.unionByName(partial.select(*self.schema.fieldNames()))
             .groupBy(*self.keys)
