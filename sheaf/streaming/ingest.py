@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from sheaf.plans import delivery
+from sheaf.sources.lines import header_text
 from sheaf.streaming import snapshots
 from sheaf.streaming.rollups import run_available
 
@@ -21,17 +22,35 @@ QUARANTINE = StructType(
 )
 
 
+HEADER = StructType([StructField("header", StringType())])
+
+
 def ingest_measurement_lines(lines: DataFrame, header: str | None, typed_table: str, quarantine_table: str,
-                             checkpoint: str) -> None:
+                             checkpoint: str, header_table: str | None = None) -> None:
     """Append each micro-batch's good rows and malformed lines to their tables.
 
-    ``header`` is the delivery's header text (see ``delivery.measurement_header``). Each batch is
-    written as one increment of each table; a replayed batch writes a duplicate attempt that
-    readers ignore, so every line lands exactly once across stops and restarts.
+    ``header`` is the delivery's header text (see ``delivery.measurement_header``). When it is
+    None, the header is taken from the first batch that holds measurement lines (line 1 of its
+    lowest file) and stored in ``header_table`` (default: beside the checkpoint), so a restarted
+    query keeps using it. Each batch is written as one increment of each table; a replayed batch
+    writes a duplicate attempt that readers ignore, so every line lands exactly once across
+    stops and restarts.
     """
+    header_table = header_table or f"{checkpoint.rstrip('/')}-header"
+
+    def header_for(batch: DataFrame, i: int) -> str | None:
+        if header is not None:
+            return header
+        stored = snapshots.read_latest(batch.sparkSession, header_table, HEADER, before=i).collect()
+        if stored:
+            return stored[0]["header"]
+        found = header_text(batch)
+        if found is not None:
+            snapshots.publish(batch.sparkSession.createDataFrame([(found,)], HEADER), header_table, i)
+        return found
 
     def write(batch: DataFrame, i: int) -> None:
-        c = delivery.classify_measurement_lines(batch, header=header).persist()
+        c = delivery.classify_measurement_lines(batch, header=header_for(batch, i)).persist()
         try:
             snapshots.append(c.where(F.col("kind") == "ok").select(*TYPED.fieldNames()), typed_table, i)
             snapshots.append(

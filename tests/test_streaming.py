@@ -156,3 +156,18 @@ def test_daily_genre_ratings_match_batch_on_closed_days(spark, sf):
     exp_closed = exp.where(closed)
     assert exp_closed.count() > 0
     assert_rows_equal([tuple(r) for r in got.where(closed).collect()], [tuple(r) for r in exp_closed.collect()])
+
+
+def test_line_ingest_finds_its_header_when_started_early(spark, sf):
+    lines = t.csv_lines(spark, sf).where(F.col("file_name").startswith("measurements_"))
+    src, root = tempfile.mkdtemp(), tempfile.mkdtemp()
+    # The stream starts with no header given; the lowest file lands first, as deliveries do.
+    slices = _split(lines, 3, "line_no")
+    _land(slices[:1], src, 0)
+    ingest.ingest_measurement_lines(_stream_dir(spark, CSV_LINES, f"{src}/*"), None, f"{root}/typed", f"{root}/q", f"{root}/c")
+    _land(slices[1:], src, 1)
+    ingest.ingest_measurement_lines(_stream_dir(spark, CSV_LINES, f"{src}/*"), None, f"{root}/typed", f"{root}/q", f"{root}/c")
+    assert_rows_equal(
+        [tuple(r) for r in ingest.typed_rows(spark, f"{root}/typed").collect()],
+        [tuple(r) for r in delivery.load_measurement_lines(lines).collect()],
+    )
