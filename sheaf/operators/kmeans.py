@@ -80,9 +80,14 @@ def assign_nearest(
     centroids: Centroids,
     id_col: str = "cluster_id",
     dist_col: str = "sq_distance",
+    inline: bool = True,
 ) -> DataFrame:
-    """Add the nearest centroid's id and the squared distance to it; a projection, no shuffle."""
-    n = nearest(features, centroids)
+    """Add the nearest centroid's id and the squared distance to it; a projection, no shuffle.
+
+    A labelling uses one fixed model, so its centroids are written into the generated code
+    (compiled once) unless ``inline`` is False.
+    """
+    n = nearest(features, centroids, inline)
     return df.withColumn("_nearest", n).select(
         *[c for c in df.columns],
         F.col("_nearest.cluster_id").alias(id_col),
