@@ -147,3 +147,34 @@ def test_single_value_band_ranks_on_tie_breaks(spark):
     got = sorted((r["v"], r["t"]) for r in kept.where(F.col("g") == "g").collect())
     assert got == ordered[:k]
     assert kept.where(F.col("g") == "h").count() == 36
+
+
+def _plain_window_keep(df, by, order, fraction):
+    """The simple form: rank each whole group in one window and keep floor(n * fraction)."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(*by).orderBy(*order)
+    n = F.count(F.lit(1)).over(Window.partitionBy(*by))
+    return (
+        df.withColumn("_rn", F.row_number().over(w))
+        .withColumn("_n", n)
+        .where(F.col("_rn") <= F.floor(F.col("_n").cast("double") * F.lit(fraction)))
+        .drop("_rn", "_n")
+    )
+
+
+def test_scalable_and_plain_window_forms_agree(spark):
+    folder = os.path.join(data_root(), "odd")
+    m = t.measurements(spark, folder)
+    rows = cl.clustering_points(m).select("sample_id", *cl.MARKERS)
+    order = list(cl.MARKERS)
+    fast = keep_lowest_fraction(rows, ["sample_id"], order, 0.9)
+    plain = _plain_window_keep(rows, ["sample_id"], order, 0.9)
+    key = lambda r: tuple(r)
+    assert sorted(map(key, fast.collect())) == sorted(map(key, plain.collect()))
+    # A hot group holding a third of all rows, with many repeated values.
+    hot = rows.withColumn("sample_id", F.when(F.col("ly6c") < F.lit(0.3), F.lit("hot")).otherwise(F.col("sample_id")))
+    fast = keep_lowest_fraction(hot, ["sample_id"], ["ly6c"], 0.9, max_band_rows=100)
+    plain = _plain_window_keep(hot, ["sample_id"], ["ly6c"], 0.9)
+    counts = lambda df: sorted(tuple(r) for r in df.groupBy("sample_id").agg(F.count("*"), F.max("ly6c")).collect())
+    assert counts(fast) == counts(plain)
