@@ -398,3 +398,11 @@ def duplicate_measurement_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_marker_summary(spark: SparkSession, folder: str) -> DataFrame:
     return cytometry.sample_marker_summary(t.measurements(spark, folder))
+
+
+def rating_histogram_per_genre(spark: SparkSession, folder: str) -> DataFrame:
+    return movies.rating_histogram_per_genre(t.movies(spark, folder), t.ratings(spark, folder))
+
+
+def monthly_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return movies.monthly_ratings(t.ratings(spark, folder))

@@ -273,3 +273,59 @@ def ratings_per_user(ratings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rating_rows"), n.alias("usable_rows"), s.alias("rating_sum"),
         (s / F.when(n > 0, n)).alias("avg_rating"),
     )
+
+
+RATING_HISTOGRAM_PER_GENRE_SQL = f"""
+WITH g AS ({MOVIE_GENRES_SQL})
+SELECT g.genre, r.rating, count(*) AS rating_count
+FROM g JOIN ratings r ON r.movie_id = g.movie_id
+WHERE isfinite(r.rating)
+GROUP BY g.genre, r.rating
+"""
+
+
+def rating_histogram_per_genre(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per genre and rating value: how many usable ratings carry it, under the genre roll-up's rules.
+
+    The distribution behind each genre's mean. Ratings are counted per movie and value first,
+    so the join with the genre tokens sees one row per (movie, value).
+    """
+    per_movie = ratings.where(is_usable("rating")).groupBy("movie_id", "rating").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    tags = movie_genres(movies).select("movie_id", "genre")
+    return (
+        tags.join(per_movie, "movie_id", "inner")
+        .groupBy("genre", "rating")
+        .agg(F.sum("n").alias("rating_count"))
+    )
+
+
+MONTHLY_RATINGS_SQL = """
+SELECT strftime(rated_at AT TIME ZONE 'UTC', '%Y-%m') AS month, count(*) AS rating_rows,
+       count(*) FILTER (WHERE isfinite(rating)) AS usable_rows,
+       sum(rating) FILTER (WHERE isfinite(rating)) AS rating_sum,
+       sum(rating) FILTER (WHERE isfinite(rating)) / count(*) FILTER (WHERE isfinite(rating)) AS avg_rating
+FROM ratings WHERE rated_at IS NOT NULL
+GROUP BY month
+"""
+
+
+def monthly_ratings(ratings: DataFrame) -> DataFrame:
+    """Per UTC calendar month of rated_at: ratings rows, usable ratings, their sum and mean.
+
+    Undated rows are left out. Shows how the rating stream grows and drifts over time, which
+    sets the windows and watermarks of the streaming jobs.
+    """
+    usable = is_usable("rating")
+    s = F.sum(F.when(usable, F.col("rating")))
+    n = F.count(F.when(usable, 1))
+    session_zone = ratings.sparkSession.conf.get("spark.sql.session.timeZone")
+    utc_wall_clock = F.convert_timezone(F.lit(session_zone), F.lit("UTC"), F.col("rated_at").cast("timestamp_ntz"))
+    month = F.date_format(utc_wall_clock, "yyyy-MM")
+    return (
+        ratings.where(F.col("rated_at").isNotNull())
+        .groupBy(month.alias("month"))
+        .agg(F.count(F.lit(1)).alias("rating_rows"), n.alias("usable_rows"), s.alias("rating_sum"),
+             (s / F.when(n > 0, n)).alias("avg_rating"))
+    )

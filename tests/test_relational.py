@@ -34,6 +34,8 @@ CASES = {
     "researchers_without_measurements": cytometry.RESEARCHERS_WITHOUT_MEASUREMENTS_SQL,
     "nonfinite_marker_rows": cytometry.NONFINITE_MARKER_ROWS_SQL,
     "ratings_per_user": movies.RATINGS_PER_USER_SQL,
+    "rating_histogram_per_genre": movies.RATING_HISTOGRAM_PER_GENRE_SQL,
+    "monthly_ratings": movies.MONTHLY_RATINGS_SQL,
     "duplicate_measurement_rows": cytometry.DUPLICATE_MEASUREMENT_ROWS_SQL,
     "sample_marker_summary": cytometry.SAMPLE_MARKER_SUMMARY_SQL,
 }
@@ -47,3 +49,12 @@ def test_job_matches_sql(spark, name, scale):
     folder = os.path.join(data_root(), scale)
     df = getattr(jobs, name)(spark, folder)
     assert_matches_sql(df, folder, CASES[name], ordered=name in ORDERED, rel=1e-9)
+
+
+def test_monthly_ratings_ignore_session_time_zone(spark):
+    folder = os.path.join(data_root(), "sf0.01")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_matches_sql(jobs.monthly_ratings(spark, folder), folder, movies.MONTHLY_RATINGS_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
