@@ -6,7 +6,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sheaf.plans import cytometry, delivery, movies
@@ -19,10 +18,16 @@ from sheaf.streaming.sources import parquet_stream
 from tests.conftest import assert_rows_equal, data_root
 
 
-def _split(df, parts: int, order: str):
-    """Split a table into ``parts`` slices by a rank on ``order`` (a made-up arrival order)."""
-    ranked = df.withColumn("_slice", F.ntile(parts).over(Window.orderBy(order)))
-    return [ranked.where(F.col("_slice") == i).drop("_slice") for i in range(1, parts + 1)]
+def _split(df, parts: int, first: str | None = None):
+    """Split a table into ``parts`` slices by a hash of each row (a made-up arrival order).
+
+    Rows with ``first`` true all land in the first slice.
+    """
+    bucket = F.pmod(F.xxhash64(*df.columns), F.lit(parts))
+    if first is not None:
+        bucket = F.when(F.expr(first), F.lit(0)).otherwise(bucket)
+    tagged = df.withColumn("_slice", bucket)
+    return [tagged.where(F.col("_slice") == i).drop("_slice") for i in range(parts)]
 
 
 def _land(slices, folder: str, start: int) -> None:
@@ -43,8 +48,7 @@ def _stream_dir(spark, schema, folder):
 def test_genre_totals_survive_restart(spark, sf):
     ratings, movie_table = t.ratings(spark, sf), t.movies(spark, sf)
     src, root = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
-    slices = _split(ratings.withColumn("_k", F.monotonically_increasing_id()), 4, "_k")
-    slices = [s.drop("_k") for s in slices]
+    slices = _split(ratings, 4)
     _land(slices[:2], src, 0)
     rollups.keep_genre_rating_totals(_stream_dir(spark, RATINGS, f"{src}/*"), movie_table, f"{root}/t", f"{root}/c")
     _land(slices[2:], src, 2)
@@ -58,8 +62,8 @@ def test_top_movies_and_researchers_survive_restart(spark, sf):
     ratings, movie_table = t.ratings(spark, sf), t.movies(spark, sf)
     meas, exps = t.measurements(spark, sf), t.experiments(spark, sf)
     rsrc, msrc, root = tempfile.mkdtemp(), tempfile.mkdtemp(), tempfile.mkdtemp()
-    rs = [s.drop("_k") for s in _split(ratings.withColumn("_k", F.monotonically_increasing_id()), 3, "_k")]
-    ms = [s.drop("_k") for s in _split(meas.withColumn("_k", F.monotonically_increasing_id()), 3, "_k")]
+    rs = _split(ratings, 3)
+    ms = _split(meas, 3)
     for n in (1, 3):
         _land(rs[:n] if n == 1 else rs[1:], rsrc, 0 if n == 1 else 1)
         _land(ms[:n] if n == 1 else ms[1:], msrc, 0 if n == 1 else 1)
@@ -84,7 +88,7 @@ def test_line_ingest_lands_each_line_once(spark, sf):
     lines = t.csv_lines(spark, sf)
     header = delivery.measurement_header(lines)
     src, root = tempfile.mkdtemp(), tempfile.mkdtemp()
-    slices = _split(lines, 3, "line_no")
+    slices = _split(lines, 3)
     _land(slices[:1], src, 0)
     ingest.ingest_measurement_lines(_stream_dir(spark, CSV_LINES, f"{src}/*"), header, f"{root}/typed", f"{root}/q", f"{root}/c")
     _land(slices[1:], src, 1)
@@ -103,7 +107,7 @@ def test_cluster_counts_and_streaming_kmeans(spark, sf):
     meas = t.measurements(spark, sf)
     model = cl.fit_points(cl.clustering_points(meas))
     src, root = tempfile.mkdtemp(), tempfile.mkdtemp()
-    _land([s.drop("_k") for s in _split(meas.withColumn("_k", F.monotonically_increasing_id()), 2, "_k")], src, 0)
+    _land(_split(meas, 2), src, 0)
     rollups.keep_cluster_counts(_stream_dir(spark, MEASUREMENTS, f"{src}/*"), model.centroids, f"{root}/cc", f"{root}/c1")
     got = {r["cluster_id"]: r["measurement_count"] for r in rollups.cluster_counts(spark, f"{root}/cc", model.centroids).collect()}
     lab = cl.cell_cluster_labels(meas, model.centroids).groupBy("cluster_id").count().collect()
@@ -118,7 +122,7 @@ def test_cluster_counts_and_streaming_kmeans(spark, sf):
 def test_incremental_merges_are_idempotent(spark, sf):
     ratings, movie_table = t.ratings(spark, sf), t.movies(spark, sf)
     table = incremental.genre_totals_table(spark, tempfile.mkdtemp() + "/g")
-    parts = [s.drop("_k") for s in _split(ratings.withColumn("_k", F.monotonically_increasing_id()), 3, "_k")]
+    parts = _split(ratings, 3)
     assert [incremental.merge_ratings_batch(table, f"b{i}", p, movie_table) for i, p in enumerate(parts)] == [True] * 3
     assert incremental.merge_ratings_batch(table, "b1", parts[1], movie_table) is False
     assert_rows_equal(
@@ -162,7 +166,7 @@ def test_line_ingest_finds_its_header_when_started_early(spark, sf):
     lines = t.csv_lines(spark, sf).where(F.col("file_name").startswith("measurements_"))
     src, root = tempfile.mkdtemp(), tempfile.mkdtemp()
     # The stream starts with no header given; the lowest file lands first, as deliveries do.
-    slices = _split(lines, 3, "line_no")
+    slices = _split(lines, 3, first="line_no = 1")
     _land(slices[:1], src, 0)
     ingest.ingest_measurement_lines(_stream_dir(spark, CSV_LINES, f"{src}/*"), None, f"{root}/typed", f"{root}/q", f"{root}/c")
     _land(slices[1:], src, 1)
