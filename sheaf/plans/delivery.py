@@ -347,3 +347,9 @@ FROM (SELECT file_name, line_no, kind FROM ({CLASSIFIED_MEASUREMENT_LINES_SQL})
       UNION ALL SELECT file_name, line_no, kind FROM ({CLASSIFIED_RATING_LINES_SQL}))
 GROUP BY file_name
 """
+
+VALID_COUNTS_FROM_LINES_SQL = f"""
+SELECT sample_id, count(*) AS measurement_count FROM ({LOAD_MEASUREMENT_LINES_SQL})
+WHERE fsc_a BETWEEN 1 AND 150000 AND ssc_a BETWEEN 1 AND 150000
+GROUP BY sample_id
+"""

@@ -19,6 +19,7 @@ CASES = {
     "load_rating_lines": delivery.LOAD_RATING_LINES_SQL,
     "quarantine_rating_lines": delivery.QUARANTINE_RATING_LINES_SQL,
     "file_line_audit": delivery.FILE_LINE_AUDIT_SQL,
+    "incremental_sample_counts_merge": delivery.VALID_COUNTS_FROM_LINES_SQL,
 }
 
 
