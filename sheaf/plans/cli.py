@@ -20,6 +20,8 @@ from sheaf.session import build_session
 from sheaf.sources import tables
 from sheaf.sources.lines import lines_from_files, lines_from_table
 from sheaf.sources.reports import write_records, write_table, write_tsv_report
+from sheaf.streaming import ingest
+from sheaf.streaming.sources import text_lines_stream
 
 
 def _lines(spark: SparkSession, args) -> DataFrame:
@@ -43,7 +45,8 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> Non
     p.add_argument("--files", nargs="*", default=[], help="delivered CSV file patterns")
     p.add_argument("--lines-table", help="stored table of delivered lines (file_name, line_no, line)")
     p.add_argument("--tables", help="folder of stored Parquet tables")
-    p.add_argument("--output", required=True, help="new output folder")
+    p.add_argument("--landing", help="folder where delivered files land (streaming ingest)")
+    p.add_argument("--output", required=True, help="new output folder (for ingest: the folder kept across runs)")
     p.add_argument("--strict", action="store_true", help="fail on any malformed measurement line")
     args = p.parse_args(argv)
     spark = spark or build_session(f"sheaf-{args.job}")
@@ -129,6 +132,14 @@ def _load_catalogues(spark, args):
     write_table(delivery.quarantine_catalog_lines(lines), f"{args.output}/quarantine")
 
 
+def _ingest_measurements(spark, args):
+    """Ingest measurement files as they land in ``--landing``; rerun to pick up new files."""
+    out = args.output.rstrip("/")
+    stream = text_lines_stream(spark, args.landing, glob="measurements_*")
+    ingest.ingest_measurement_lines(stream, None, f"{out}/measurements", f"{out}/quarantine", f"{out}/_checkpoint",
+                                    header_table=f"{out}/_header")
+
+
 JOBS = {
     "avg-rating-per-genre": _genre_totals,
     "rating-totals-per-title-genre": _title_genre_totals,
@@ -140,6 +151,7 @@ JOBS = {
     "load-measurements": _load_measurements,
     "load-ratings": _load_ratings,
     "load-catalogues": _load_catalogues,
+    "ingest-measurements": _ingest_measurements,
 }
 
 

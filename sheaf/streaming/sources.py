@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sheaf.schemas import TABLE_SCHEMAS
@@ -28,3 +29,25 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
     """Stream a stored table kept as ``<folder>/<name>.parquet`` beside other tables."""
     return parquet_stream(spark, folder, TABLE_SCHEMAS[name], glob=f"{name}.parquet",
                           max_files_per_trigger=max_files_per_trigger)
+
+
+def text_lines_stream(spark: SparkSession, folder: str, glob: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the text files landing in ``folder`` as delivered lines: file_name, line_no, line.
+
+    Each new file is read whole and split at ``\\n`` into numbered lines (a trailing carriage
+    return stays in its line; the empty piece after a final newline is not a line). Reading a
+    file whole gives exact line numbers; it assumes each delivered file fits in one task's memory.
+    """
+    r = spark.readStream
+    if glob:
+        r = r.option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    files = r.text(folder, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"), F.col("value"))
+    pieces = files.select("file_name", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"),
+                          F.size(F.split("value", "\n", -1)).alias("_n"))
+    last_empty = (F.col("pos") == F.col("_n") - 1) & (F.col("line") == "")
+    return pieces.where(~last_empty).select(
+        "file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line"
+    )

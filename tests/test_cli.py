@@ -77,3 +77,26 @@ def test_load_catalogues_cli(spark, delivered):
     cli.run(["load-catalogues", "--files", f"{files}/movies.csv", f"{files}/experiments.csv", "--output", out], spark)
     assert spark.read.parquet(f"{out}/movies").count() == jobs.load_movie_lines(spark, folder).count()
     assert spark.read.parquet(f"{out}/quarantine").count() == jobs.quarantine_catalog_lines(spark, folder).count()
+
+
+def test_ingest_measurements_from_landing_folder(spark):
+    import shutil
+
+    folder = os.path.join(data_root(), "sf0.1")
+    files = _write_delivery(folder)
+    landing = tempfile.mkdtemp(prefix="sheaf-landing-")
+    out = os.path.join(tempfile.mkdtemp(), "ingest")
+    names = sorted(f for f in os.listdir(files) if f.startswith("measurements_"))
+    assert len(names) > 1
+    # Files land one run after another; the second run picks up only what is new.
+    shutil.copy(os.path.join(files, names[0]), landing)
+    cli.run(["ingest-measurements", "--landing", landing, "--output", out], spark)
+    for n in names[1:]:
+        shutil.copy(os.path.join(files, n), landing)
+    cli.run(["ingest-measurements", "--landing", landing, "--output", out], spark)
+    from sheaf.streaming import ingest
+
+    got = ingest.typed_rows(spark, f"{out}/measurements")
+    assert_rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in jobs.load_measurement_lines(spark, folder).collect()])
+    q = ingest.quarantined_lines(spark, f"{out}/quarantine")
+    assert_rows_equal([tuple(r) for r in q.collect()], [tuple(r) for r in jobs.quarantine_measurement_lines(spark, folder).collect()])
