@@ -23,7 +23,7 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_loader_matches_sql(spark, name, scale):
     folder = os.path.join(data_root(), scale)
