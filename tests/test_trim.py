@@ -178,3 +178,18 @@ def test_scalable_and_plain_window_forms_agree(spark):
     plain = _plain_window_keep(hot, ["sample_id"], ["ly6c"], 0.9)
     counts = lambda df: sorted(tuple(r) for r in df.groupBy("sample_id").agg(F.count("*"), F.max("ly6c")).collect())
     assert counts(fast) == counts(plain)
+
+
+def test_headline_fits_match_brute_force_at_larger_scale(spark):
+    folder = os.path.join(data_root(), "sf0.1")
+    m = t.measurements(spark, folder)
+    x = brute.load_points(folder)
+    counts, cents, _ = brute.lloyd(x, cl.INITIAL_CENTROIDS, 10)[-1]
+    rows = cl.kmeans_clusters(spark, m).orderBy("cluster_id").collect()
+    assert [r["measurement_count"] for r in rows] == list(counts)
+    np.testing.assert_allclose([[r["ly6c"], r["cd11b"], r["sca1"]] for r in rows], cents, rtol=1e-9)
+    _, _, mask = brute.trim_mask(x, cents, 0.9)
+    counts2, cents2, _ = brute.lloyd(x[mask], cents, 10)[-1]
+    rows2 = cl.trimmed_kmeans_clusters(spark, m).orderBy("cluster_id").collect()
+    assert [r["measurement_count"] for r in rows2] == list(counts2)
+    np.testing.assert_allclose([[r["ly6c"], r["cd11b"], r["sca1"]] for r in rows2], cents2, rtol=1e-9)
