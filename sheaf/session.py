@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Let Spark remove the checkpoint files it wrote once nothing refers to their data any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -23,6 +23,9 @@ def lines_from_table(spark: SparkSession, path: str) -> DataFrame:
 def lines_from_files(spark: SparkSession, pattern: str) -> DataFrame:
     """Every line of the text files matching ``pattern``: file_name, line_no (1-based), line.
 
+    ``file_name`` is the file's base name, as delivered files are named; lines are numbered
+    per full path, so equal names in different folders are numbered separately.
+
     Lines end at ``\\n`` only, so a carriage return before it stays in the line. Line numbers
     are exact for files of any size: each file split is numbered from the split's start, and the
     splits of one file are then offset by the line counts of the splits before them (a small
