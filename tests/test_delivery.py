@@ -94,3 +94,13 @@ def test_strict_load_passes_clean_delivery(spark):
         ("measurements_a.csv", 2, "s1", 5, 6, 0.5, 0.5, 0.5),
         ("measurements_a.csv", 3, "s2", 7, 8, None, None, None),
     ]
+
+
+def test_generic_header_removal_agrees_with_the_measurement_job(spark):
+    from sheaf.sources import tables
+    from sheaf.sources.lines import files_named, without_headers
+
+    folder = os.path.join(data_root(), "sf0.1")
+    lines = tables.csv_lines(spark, folder)
+    generic = without_headers(files_named(lines, prefix="measurements_"))
+    assert_rows_equal([tuple(r) for r in generic.collect()], [tuple(r) for r in jobs.lines_without_headers(spark, folder).collect()])
