@@ -207,7 +207,10 @@ def judge(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Da
 
 def keep_good(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """The documents that pass every rule, with their own columns."""
-    return judge(docs, text_col, lang_col).where("_kept").select(*docs.columns)
+    # A plain filter would be pushed below the measurements and repeat them; one on a generated
+    # column stays where it is.
+    passed = F.explode_outer(F.when(F.col("_kept"), F.array(F.lit(True))))
+    return judge(docs, text_col, lang_col).withColumn("_passed", passed).where("_passed").select(*docs.columns)
 
 
 def quality_report(docs: DataFrame) -> DataFrame:

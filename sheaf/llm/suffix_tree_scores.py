@@ -8,8 +8,9 @@ distribution is smoothed with the one below it, down to a uniform one, so every
 probability. By their share there are at most ``1 / LEAST_SHARE`` states of each length, which
 bounds the model however large the corpus is; its counts cover all of it.
 
-A known word's own share of the corpus is smoothed with the probability of its spelling, which is
-all that an unknown word has. Since a prediction never looks past the word's start, each distinct
+A known word's share of the corpus is smoothed with the probability of its spelling. Words that
+training never saw count as one symbol, as in the base score, whose probability is the share of
+words seen once. Since a prediction never looks past the word's start, each distinct
 word is scored once. The most
 frequent words, at most ``FREQUENT``, are looked up where the texts are read; only the others are
 shuffled and joined. Words are A-Z lower-cased. They are matched by 64-bit hashes.
@@ -34,6 +35,7 @@ LEAST_SHARE = 1e-5
 DIVERGENCE = 8.0  # nats that a context must save over its shorter one, all occurrences together
 PRIOR = 4.0  # weight of the shorter context in a smoothed distribution
 FREQUENT = 400_000
+SPELLING = 0.1  # occurrences given to spelling, for each distinct word
 ALPHA = 0.1  # added to counts in the base score
 
 _END = np.uint64(1)  # stands for a text's end among the word hashes
@@ -208,12 +210,15 @@ def score_texts(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     counted = docs.mapInArrow(_word_table, "hash long, word binary, trained long, total long")
     table = counted.groupBy("hash", "word").agg(F.sum("trained").alias("trained"), F.sum("total").alias("total")).checkpoint()
-    n, v = table.agg(F.sum("trained"), F.count_if(F.col("trained") > 0)).first()
+    n, v, once = table.agg(
+        F.sum("trained"), F.count_if(F.col("trained") > 0), F.count_if(F.col("trained") == 1)
+    ).first()
     n = n or 0
     spelt = table.mapInArrow(_word_scorer(fit(table)), "hash long, trained long, total long, log double")
-    # As many occurrences as there are distinct words go to spelling.
-    own = F.log10((F.col("trained") + v * F.pow(F.lit(10.0), "log")) / F.lit(float(max(1, n + v))))
-    new = F.col("log") + float(np.log10(v / (n + v)) if v else 0.0)
+    unknown = (once + 1) / (n + 2)
+    spelling = SPELLING * v
+    own = F.log10((1 - unknown) * (F.col("trained") + spelling * F.pow(F.lit(10.0), "log")) / F.lit(n + spelling + 1.0))
+    new = F.lit(float(np.log10(unknown)))
     scored = spelt.withColumn("log", F.when(F.col("trained") > 0, own).otherwise(new)).checkpoint()
 
     # The least count at which the words that reach it are few enough to be sent everywhere.
