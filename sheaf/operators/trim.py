@@ -219,6 +219,7 @@ def split_lowest_fraction(
     right number of them is kept, chosen by partition.
     """
     by, order = list(by), list(order)
+    ensure_checkpoint_dir(df.sparkSession)
     if cuts is None:
         cuts = lowest_fraction_cuts(df, by, order, fraction, **options)
     cols = df.columns
@@ -230,7 +231,7 @@ def split_lowest_fraction(
 
     tied = j.where(cut.isNotNull() & (key == cut)).select(
         *cols, "take", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_pos")
-    )
+    ).checkpoint()  # stored, as both uses below must see the same partitions
     per_part = tied.groupBy(*by, "_pid").agg(F.count(F.lit(1)).alias("_c"))
     before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     quota = per_part.select(*by, "_pid", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_before"))

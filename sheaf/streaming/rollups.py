@@ -203,7 +203,7 @@ def daily_genre_ratings_stream(ratings: DataFrame, movie_table: DataFrame, laten
         .groupBy(F.window("rated_at", "1 day").alias("w"), "genre")
         .agg(F.count(F.lit(1)).alias("rating_count"), F.sum("rating").alias("rating_sum"))
         .select(
-            F.date_format(F.col("w.start"), "yyyy-MM-dd").alias("day"), "genre", "rating_count", "rating_sum",
+            F.date_format(F.to_utc_timestamp("w.start", F.current_timezone()), "yyyy-MM-dd").alias("day"), "genre", "rating_count", "rating_sum",
             (F.col("rating_sum") / F.col("rating_count")).alias("avg_rating"),
         )
     )

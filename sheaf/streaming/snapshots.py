@@ -2,8 +2,8 @@
 
 Each micro-batch writes its complete result into ``<table>/version=<batch>/attempt=<uuid>``.
 A batch that is replayed after a failure writes a second attempt with the same rows; readers
-take one attempt of the highest version. Unfinished attempts hold no data files, so they are
-never visible.
+take one attempt of the highest version. A finished attempt is recorded in ``<table>-commits``;
+readers ignore all others, as a stop can leave some of their files behind.
 """
 
 from __future__ import annotations
@@ -16,9 +16,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
+COMMITS = "version long, attempt string"
+
+
 def publish(batch: DataFrame, table: str, version: int) -> None:
-    """Write ``batch`` as one attempt of snapshot ``version``."""
-    batch.write.parquet(f"{table.rstrip('/')}/version={int(version)}/attempt={uuid.uuid4().hex}")
+    """Write ``batch`` as one attempt of snapshot ``version``, then record that it is whole."""
+    attempt = uuid.uuid4().hex
+    batch.write.parquet(f"{table.rstrip('/')}/version={int(version)}/attempt={attempt}")
+    record = batch.sparkSession.createDataFrame([(int(version), attempt)], COMMITS)
+    record.coalesce(1).write.mode("append").parquet(_commits(table))
+
+
+def _commits(table: str) -> str:
+    return f"{table.rstrip('/')}-commits"
 
 
 def append(batch: DataFrame, table: str, version: int) -> None:
@@ -27,10 +37,11 @@ def append(batch: DataFrame, table: str, version: int) -> None:
 
 
 def _all(spark: SparkSession, table: str, schema: StructType) -> DataFrame | None:
-    """Every attempt of every version, with ``version`` and ``attempt`` columns; None if absent."""
+    """Every finished attempt of every version, with ``version`` and ``attempt`` columns; None if absent."""
     full = StructType(schema.fields + [StructField("version", LongType()), StructField("attempt", StringType())])
     try:
-        return spark.read.schema(full).parquet(table)
+        done = spark.read.schema(COMMITS).parquet(_commits(table))
+        return spark.read.schema(full).parquet(table).join(done, ["version", "attempt"], "left_semi")
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e):
             return None

@@ -26,8 +26,11 @@ def parquet_stream(
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a stored table kept as ``<folder>/<name>.parquet`` beside other tables."""
-    return parquet_stream(spark, folder, TABLE_SCHEMAS[name], glob=f"{name}.parquet",
+    """Stream a stored table kept as ``<folder>/<name>.parquet``, one file or a folder of part files.
+
+    A stream can't start from a path that names a single file, but from a pattern that matches it.
+    """
+    return parquet_stream(spark, f"{folder.rstrip('/')}/{name}.parque[t]", TABLE_SCHEMAS[name],
                           max_files_per_trigger=max_files_per_trigger)
 
 
