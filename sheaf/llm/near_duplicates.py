@@ -137,7 +137,7 @@ def verify(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """
     group = F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / GROUP))
     sizes = pairs.groupBy("leader").agg(F.count("*").alias("members"))
-    members = pairs.join(sizes, "leader").select("leader", "id", group.alias("group"), F.lit(1).alias("place"))
+    members = pairs.join(sizes, "leader").select("leader", "id", group.alias("group"), F.lit(1).alias("place")).checkpoint()
     leaders = members.select("leader", F.col("leader").alias("id"), "group", F.lit(0).alias("place")).distinct()
     needed = members.unionByName(leaders).checkpoint()
     return (
