@@ -11,13 +11,13 @@ Documents that agree in a whole band of coordinates are candidates. Two sets wit
 0.85 miss each other in all bands with a probability below 1e-6. Candidates are compared on their
 full sets, and links are joined into components.
 
-No bucket is expanded into pairs. Its members are compared with a few leaders instead: first with
-one, then with 4 and then with 16 more, leaving out members that are in a leader's component
-already. The most central documents lead, those that share most bands with others, because copies
-with different edits resemble their common origin more than each other. A bucket of up to 21
-different texts is thus checked completely. In a larger one, two texts can stay apart if they
-resemble each other and neither the leaders of any of their buckets nor anything linked with them.
-Equal sets are linked without comparison, and only one of them takes part.
+Every pair of different texts in a bucket is settled, without writing pairs out. First all members are
+compared with one leader, the most central document: it shares most bands with others, as copies with
+different edits resemble their common origin more than each other. That joins most of a group into one
+component. What is left in buckets with several components is compared in blocks of bounded size: a task
+takes two blocks, counts all their common shingles as a matrix product and returns a spanning forest of
+the links, at most one row per document. Two blocks of one component are never compared. Equal sets are
+linked without comparison, and only one of them takes part.
 
 Null texts have no words. Rows without an id are linked with nothing and kept. Rows that share an
 id count as one document. Extra columns pass through.
@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheaf.llm.packing import LOWER, chunks, mix, word_hashes, words
@@ -40,8 +40,10 @@ SHINGLE = 5
 BANDS, ROWS = 25, 5
 COORDINATES = BANDS * ROWS
 SIMILARITY = 85  # percent
-LEADERS = (1, 4, 16)  # per bucket, round by round
 GROUP = 200  # documents compared with one leader in a task's stretch; more are split over tasks
+BLOCK = 1_000_000  # shingles in a block of documents that are compared with each other
+LEAST_WEIGHT = 2_000  # shingles that a shorter document counts as, which bounds a block's documents
+COLUMNS = 4_096  # shingles multiplied at once
 
 _ROUNDS = mix(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _EMPTY = np.uint64(2**64 - 1)
@@ -149,6 +151,68 @@ def verify(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
+def similar_sets(sets: list[np.ndarray]) -> np.ndarray:
+    """Whether each set is similar enough to each other one, as a square matrix."""
+    sizes = np.array([len(x) for x in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(times > 1)
+    place = np.full(len(times), -1)
+    place[shared] = np.arange(len(shared))
+    column, row = place[column], np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for at in range(0, len(shared), COLUMNS):
+        a, b = np.searchsorted(column, [at, at + COLUMNS])
+        has = np.zeros((len(sets), min(COLUMNS, len(shared) - at)), np.float32)
+        has[row[a:b], column[a:b] - at] = 1
+        common += has @ has.T
+    common = common.astype(np.int64)
+    return 100 * common >= SIMILARITY * (sizes[:, None] + sizes - common)
+
+
+def _block_links(cell: pa.Table) -> pa.Table:
+    """Links that connect all similar documents of the cell, each document with its group's first."""
+    sets = [x for _, data, offsets in chunks(iter(cell.to_batches())) for x in shingle_sets(data, offsets)]
+    ids, linked = cell.column("id").to_numpy(), similar_sets(sets)
+    group, free = np.arange(len(ids)), np.ones(len(ids), bool)
+    for k in range(len(ids)):
+        reached = np.array([k]) if free[k] else np.zeros(0, int)
+        while len(reached):
+            group[reached], free[reached] = k, False
+            reached = np.flatnonzero(linked[reached].any(axis=0) & free)
+    other = group != np.arange(len(ids))
+    return pa.table({"a": ids[group[other]], "b": ids[other]})
+
+
+def compare_blocks(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links ``a, b`` among ``bucket, id, n, component`` that connect all similar members of a bucket.
+
+    A component that fills a block has blocks of its own; smaller ones share theirs.
+    """
+    weight = F.sum(F.greatest("n", F.lit(LEAST_WEIGHT)))
+    sizes = members.groupBy("bucket", "component").agg(weight.alias("weight"))
+    owner = F.when(F.col("weight") > BLOCK, F.col("component"))  # null: shared blocks
+    owned = sizes.withColumn("owner", F.coalesce(owner.cast("string"), F.lit("shared"))).checkpoint()
+    parts = owned.groupBy("bucket", "owner").agg(F.ceil(F.sum("weight") / BLOCK).alias("parts"))
+    placed = members.join(owned, ["bucket", "component"]).join(parts, ["bucket", "owner"]).select(
+        "bucket", "id", F.struct("owner", F.pmod(F.xxhash64("id"), "parts").alias("part")).alias("block")
+    )
+    blocks = parts.select("bucket", "owner", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    blocks = blocks.select("bucket", F.struct("owner", "part").alias("block")).checkpoint()
+    others = blocks.withColumnRenamed("block", "other")
+    cells = blocks.join(others, "bucket").where(
+        (F.col("block") <= F.col("other")) & ((F.col("block.owner") != F.col("other.owner")) | (F.col("block.owner") == "shared"))
+    )
+    # Cells whose hashes collide are compared together, which changes no result.
+    cells = cells.select(
+        "bucket", F.xxhash64("bucket", "block", "other").alias("cell"), F.explode(F.array_distinct(F.array("block", "other"))).alias("block")
+    )
+    needed = placed.join(cells, ["bucket", "block"]).select("cell", "id").distinct().checkpoint()
+    texts = join_bounded(docs.select("id", "text"), needed, "id")
+    return texts.select("cell", "id", "text").groupBy("cell").applyInArrow(_block_links, "a long, b long")
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id, component`` for every linked id: the least id that can be reached.
 
@@ -181,32 +245,23 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     entries = distinct.select("id", "n", F.explode("bands").alias("bucket")).distinct().checkpoint()
     crowds = entries.groupBy("bucket").count().where("count > 1")
     shared = entries.join(crowds, "bucket").checkpoint()
-    central = shared.groupBy("id").agg(F.sum("count").alias("score"))
-    entries = shared.join(central, "id").select("bucket", "id", "n", F.struct(-F.col("score"), "id").alias("rank"))
-    labels = None
-    in_bucket = Window.partitionBy("bucket").orderBy("rank")
-    for n_leaders in LEADERS:
-        labelled = entries.withColumn("component", F.col("id")) if labels is None else (
-            entries.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        )
-        unsettled = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        members = labelled.join(unsettled.where("low < high").select("bucket"), "bucket").checkpoint()
-        if members.isEmpty():
-            break
-        leaders = members.withColumn("place", F.row_number().over(in_bucket)).where(F.col("place") <= n_leaders)
-        lead = leaders.select("bucket", F.struct("id", "n", "component", "rank").alias("lead"))
-        alike = 100 * F.least("n", "lead.n") >= SIMILARITY * F.greatest("n", "lead.n")
-        pairs = members.join(lead, "bucket").where(
-            (F.col("rank") > F.col("lead.rank")) & (F.col("component") != F.col("lead.component")) & alike
-        )
-        found = verify(pairs.select(F.col("lead.id").alias("leader"), "id").distinct().checkpoint(), read)
-        if labels is not None:  # earlier components stay linked
-            found = found.unionByName(labels.where("id != component").select(F.col("component").alias("a"), F.col("id").alias("b")))
-        labels = components(found)
-        last = leaders.groupBy("bucket").agg(F.max("rank").alias("last"))
-        entries = members.join(last, "bucket").where("rank > last").select("id", "n", "bucket", "rank")
-    if labels is None:
+    if shared.isEmpty():
         return first.select("id", "n", F.col("first").alias("component"))
+    central = shared.groupBy("id").agg(F.sum("count").alias("score"))
+    ranked = shared.join(central, "id").select("bucket", "id", "n", F.struct(-F.col("score"), "id", "n").alias("rank")).checkpoint()
+    lead = ranked.groupBy("bucket").agg(F.min("rank").alias("lead"))
+    led = ranked.join(lead, "bucket").where("id != lead.id").select("bucket", "id", "n", "lead").checkpoint()
+    alike = 100 * F.least("n", "lead.n") >= SIMILARITY * F.greatest("n", "lead.n")
+    links = verify(led.where(alike).select(F.col("lead.id").alias("leader"), "id").distinct().checkpoint(), read)
+    labels = components(links)
+
+    # Leaders are settled. The others of a bucket are, once they are in one component.
+    labelled = led.join(labels, "id", "left").select("bucket", "id", "n", F.coalesce("component", "id").alias("component"))
+    several = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    unsettled = labelled.join(several.select("bucket"), "bucket").checkpoint()
+    if not unsettled.isEmpty():
+        known = labels.where("id != component").select(F.col("component").alias("a"), F.col("id").alias("b"))
+        labels = components(compare_blocks(unsettled, read).unionByName(known))
     return first.join(labels.withColumnRenamed("id", "first"), "first", "left").select(
         "id", "n", F.coalesce("component", "first").alias("component")
     )

@@ -140,3 +140,26 @@ def test_page_text(spark):
 ])
 def test_empty_tables(docs, report):
     assert report(docs.limit(0)).count() == 0
+
+
+def test_near_duplicates_in_a_crowded_bucket(spark, monkeypatch):
+    """Made-up texts with a common core: every link counts, also between texts far from the most central one."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 30_000)  # several blocks for each bucket
+    core = [f"w{k}" for k in range(200)]
+    rows = []
+    for k in range(120):
+        own = list(core)
+        for j in range(7):  # pairs of neighbours share these edits
+            own[(k // 2 * 37 + j * 29) % 200] = f"e{k // 2}x{j}"
+        own[k] += "y"
+        rows.append((k, " ".join(own)))
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(196)} for _, t in rows]
+    group = list(range(len(rows)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if 100 * len(a & sets[j]) >= 85 * len(a | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert 20 < len(set(group)) < 120
+    got = near_duplicates.near_duplicate_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(group))
