@@ -237,9 +237,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     read = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     signed = read.mapInArrow(_signatures, "id long, n long, d1 long, d2 long, bands array<long>").checkpoint()
 
-    equal = signed.groupBy("d1", "d2", "n").agg(F.min("id").alias("first"))
-    first = signed.select("id", "n", "d1", "d2").join(equal, ["d1", "d2", "n"]).select(
-        "id", "n", F.when(F.col("n") > 0, F.col("first")).otherwise(F.col("id")).alias("first")
+    # Only sets that several documents have are looked up, so a large group of copies is no hot key while they are few.
+    sizes = F.count("*").alias("times")
+    equal = signed.where("n > 0").groupBy("d1", "d2", "n").agg(F.min("id").alias("first"), sizes).where("times > 1")
+    first = join_bounded(signed.select("id", "n", "d1", "d2"), equal.drop("times").checkpoint(), ["d1", "d2", "n"], "left").select(
+        "id", "n", F.coalesce("first", "id").alias("first")
     ).checkpoint()
     distinct = signed.join(first.where("id = first and n > 0").select("id").distinct(), "id")
     entries = distinct.select("id", "n", F.explode("bands").alias("bucket")).distinct().checkpoint()
