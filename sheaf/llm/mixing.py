@@ -102,14 +102,22 @@ def with_copies(
     long documents close to it.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    marked = docs.withColumns(
+    marked = _measured(docs, id_col, text_col, source_col)
+    return _taken(marked, marked.select("_key", "_size", "_digest").checkpoint(), weights, share, cap)
+
+
+def _measured(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    return docs.withColumns(
         {
             "_size": word_count(F.col(text_col)),
             "_key": _source_key(F.col(source_col)),
             "_digest": F.xxhash64(F.col(id_col), F.col(text_col)),
         }
     )
-    slim = marked.select("_key", "_size", "_digest").checkpoint()
+
+
+def _taken(marked: DataFrame, slim: DataFrame, weights, share: float, cap: float) -> DataFrame:
+    """Copies for each row of ``marked``, planned on ``slim``, its stored key, size and digest."""
     sizes = slim.groupBy("_key").agg(F.sum("_size").alias("source_size"))
     targets = source_targets(sizes, weights, share, cap).withColumn(
         "_rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -146,9 +154,14 @@ def mix_sources(docs: DataFrame, **options) -> DataFrame:
     )
 
 
-def mix_report(docs: DataFrame, **options) -> DataFrame:
-    """Per document: its size, its source's size and target, and the words the mix takes from it."""
-    return with_copies(docs, **options).select(
+def mix_report(docs: DataFrame, weights=WEIGHTS, share: float = TOTAL_SHARE, cap: float = MAX_REPEATS) -> DataFrame:
+    """Per document: its size, its source's size and target, and the words the mix takes from it.
+
+    Texts are read once, as no copies of them are written.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    slim = _measured(docs, "doc_id", "text", "source").select("doc_id", "_key", "_size", "_digest").checkpoint()
+    return _taken(slim, slim, weights, share, cap).select(
         "doc_id",
         F.col("_size").alias("size"),
         F.col("_source_size").alias("source_size"),
