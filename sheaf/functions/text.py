@@ -21,9 +21,6 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # A whole field that is a plain decimal or exponent number (no nan, inf, hex or type suffix).
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# A comma that lies outside double quotes: an even number of quotes follows it.
-UNQUOTED_COMMA_PATTERN = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -74,13 +71,19 @@ def parse_finite_double(c: Column | str) -> Column:
     )
 
 
-def split_csv_quoted(c: Column | str) -> Column:
-    """Split a CSV line on commas outside double quotes; fields keep their quotes."""
-    return F.split(_col(c), UNQUOTED_COMMA_PATTERN, -1)
+def split_csv_quoted(c: Column | str, sep: str = ",", quote: str = '"') -> Column:
+    """Split a CSV line on separators outside quoted fields; fields keep their quotes.
+
+    Only a field wholly enclosed in quotes (doubled ones inside) may hold separators. A quote
+    anywhere else is an ordinary character.
+    """
+    s, q = re.escape(sep), re.escape(quote)
+    field = rf"{s}({q}[^{q}]*+(?:{q}{q}[^{q}]*+)*+{q}(?={s}|\z)|[^{s}]*)"
+    return F.regexp_extract_all(F.concat(F.lit(sep), _col(c)), F.lit(field), F.lit(1))
 
 
 def unquote_csv(c: Column | str) -> Column:
     """Unwrap a field wholly enclosed in double quotes and turn each doubled quote into one."""
     x = _col(c)
-    inner = F.regexp_replace(F.regexp_extract(x, r'(?s)^"(.*)"$', 1), '""', '"')
-    return F.when(x.rlike(r'(?s)^".*"$') & (F.length(x) >= 2), inner).otherwise(x)
+    inner = F.regexp_replace(F.substring(x, F.lit(2), F.length(x) - 2), '""', '"')
+    return F.when(x.rlike(r'\A"[^"]*+(?:""[^"]*+)*+"\z'), inner).otherwise(x)

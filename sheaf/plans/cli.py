@@ -77,6 +77,14 @@ def _top_movies(spark, args):
     write_records(collect_ranked(ranked, ["genre"], "rank", ["movie_id", "title", "rating_count"], "top_movies"), args.output)
 
 
+def _typed_measurements(lines: DataFrame, args) -> DataFrame:
+    """Typed rows for a report. Unless ``--strict`` stops at them, malformed lines go to ``<output>-quarantine``."""
+    if args.strict:
+        return delivery.strict_measurement_load(lines)
+    write_table(delivery.quarantine_measurement_lines(lines), f"{args.output.rstrip('/')}-quarantine")
+    return delivery.load_measurement_lines(lines)
+
+
 def _researcher_report(spark, args):
     if args.tables:
         df = cytometry.measurements_per_researcher_unordered(
@@ -84,7 +92,7 @@ def _researcher_report(spark, args):
         )
     else:
         lines = _lines(spark, args)
-        meas = delivery.strict_measurement_load(lines) if args.strict else delivery.load_measurement_lines(lines)
+        meas = _typed_measurements(lines, args)
         df = cytometry.measurements_per_researcher_unordered(
             delivery.load_experiment_lines(lines).drop("line_no"), meas
         )
@@ -94,8 +102,7 @@ def _researcher_report(spark, args):
 def _measurements(spark, args) -> DataFrame:
     if args.tables:
         return tables.measurements(spark, args.tables)
-    lines = _lines(spark, args)
-    return delivery.strict_measurement_load(lines) if args.strict else delivery.load_measurement_lines(lines)
+    return _typed_measurements(_lines(spark, args), args)
 
 
 def _kmeans(spark, args):
@@ -123,6 +130,7 @@ def _load_ratings(spark, args):
     lines = _lines(spark, args)
     write_table(delivery.load_rating_lines(lines), f"{args.output}/ratings")
     write_table(delivery.quarantine_rating_lines(lines), f"{args.output}/quarantine")
+    write_table(delivery.file_line_audit(lines), f"{args.output}/audit")
 
 
 def _load_catalogues(spark, args):

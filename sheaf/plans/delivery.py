@@ -172,7 +172,7 @@ def load_movie_lines(lines: DataFrame) -> DataFrame:
     body, fields = _catalogue(lines, MOVIE_FILE)
     return body.where(F.size(fields) == MOVIE_FIELDS).select(
         "line_no",
-        strip_ws(_field(fields, 0)).alias("movie_id"),
+        strip_ws(unquote_csv(_field(fields, 0))).alias("movie_id"),
         unquote_csv(_field(fields, 1)).alias("title"),
         unquote_csv(_field(fields, 2)).alias("genres"),
     )
@@ -183,7 +183,7 @@ def load_experiment_lines(lines: DataFrame) -> DataFrame:
     body, fields = _catalogue(lines, EXPERIMENT_FILE)
     return body.where(F.size(fields) == EXPERIMENT_FIELDS).select(
         "line_no",
-        strip_ws(_field(fields, 0)).alias("sample_id"),
+        strip_ws(unquote_csv(_field(fields, 0))).alias("sample_id"),
         *[unquote_csv(_field(fields, i)).alias(f"c0{i + 1}") for i in range(1, 7)],
         unquote_csv(_field(fields, 7)).alias("researchers"),
     )

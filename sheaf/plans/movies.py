@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from sheaf.functions.numeric import is_usable
 from sheaf.operators.joins import join_bounded
 from sheaf.operators.rollups import count_per_key, totals_through_tags, value_totals
-from sheaf.operators.sketches import misra_gries
 from sheaf.operators.tags import explode_tags
 from sheaf.operators.topn import collect_ranked, top_n_per_group
 from sheaf.plans.sqltext import strip_sql as _strip_sql
@@ -238,13 +237,16 @@ def approx_top_movies_per_genre(movies: DataFrame, ratings: DataFrame, n: int =
     """Approximate ``n`` most-rated movies per genre from bounded-memory frequency summaries.
 
     Each ratings row is paired with every distinct genre of its movie (catalogue broadcast after
-    a size check); Misra-Gries summaries with ``k = ceil(1 / error)`` counters per genre per task
-    estimate the counts. Reported counts are at most the true count and short of it by less than
-    ``error`` times the genre's ratings rows; ranking is by estimate, then movie_id.
+    a size check), and Spark's frequent-items sketch estimates the counts. A sketch that tracks ``m``
+    items errs by at most 2.625 / m of the genre's ratings rows, which sets ``m`` from ``error``.
+    Ranking is by estimate, then movie_id.
     """
     pairs = movie_genres(movies).select("genre", "movie_id", "title").distinct()
     rows = join_bounded(ratings.select("movie_id"), pairs.select("movie_id", "genre"), "movie_id")
-    est = misra_gries(rows, "genre", "movie_id", ceil(1.0 / error))
+    tracked = ceil(2.625 / error)
+    est = rows.groupBy("genre").agg(F.expr(f"approx_top_k(movie_id, {tracked}, {tracked})").alias("top")).select(
+        "genre", F.inline("top").alias("movie_id", "estimate")
+    )
     ranked = top_n_per_group(
         est.join(pairs, ["genre", "movie_id"], "inner"), ["genre"],
         [F.col("estimate").desc(), F.col("movie_id").asc()], n,

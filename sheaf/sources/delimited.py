@@ -15,7 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, ShortType, StringType, StructType
 
-from sheaf.functions.text import drop_trailing_cr, parse_finite_double, parse_strict_long, strip_ws, unquote_csv
+from sheaf.functions.text import (
+    drop_trailing_cr,
+    parse_finite_double,
+    parse_strict_long,
+    split_csv_quoted,
+    strip_ws,
+    unquote_csv,
+)
 from sheaf.sources.lines import header_text, is_header, lines_from_files
 
 
@@ -26,8 +33,7 @@ class MalformedLinesError(ValueError):
 def _split(text: Column, sep: str, quote: str | None) -> Column:
     if quote is None:
         return F.split(text, re.escape(sep), -1)
-    q = re.escape(quote)
-    return F.split(text, rf"{re.escape(sep)}(?=(?:[^{q}]*{q}[^{q}]*{q})*[^{q}]*$)", -1)
+    return split_csv_quoted(text, sep, quote)
 
 
 def _typed(field: Column, dtype) -> tuple[Column, Column]:

@@ -38,6 +38,9 @@ def sample_counts_table(spark: SparkSession, root: str) -> TotalsTable:
     return TotalsTable(spark, root, ["sample_id"], ["measurement_count"], SAMPLE_COUNTS)
 
 
+FINISHED = "batch string, attempt string"
+
+
 def merge_measurement_file(table: TotalsTable, file_lines: DataFrame, header: str | None,
                            quarantine: str, batch_id: str) -> bool:
     """Fold one delivered measurement file into per-sample valid counts; quarantine its bad lines.
@@ -51,7 +54,10 @@ def merge_measurement_file(table: TotalsTable, file_lines: DataFrame, header: st
     bad = c.where(F.col("kind").isin("field_count", "bad_channel")).select(
         "file_name", "line_no", "line", F.col("kind").alias("reason")
     )
-    bad.write.parquet(f"{quarantine.rstrip('/')}/batch={batch_id}/attempt={uuid.uuid4().hex}")
+    attempt = uuid.uuid4().hex
+    bad.write.parquet(f"{quarantine.rstrip('/')}/batch={batch_id}/attempt={attempt}")
+    record = bad.sparkSession.createDataFrame([(batch_id, attempt)], FINISHED)
+    record.coalesce(1).write.mode("append").parquet(f"{quarantine.rstrip('/')}-commits")
     good = range_gate(c.where(F.col("kind") == "ok"), SCATTER_BOUNDS)
     partial = good.groupBy("sample_id").agg(F.count(F.lit(1)).alias("measurement_count"))
     return table.merge(batch_id, partial)
@@ -64,13 +70,14 @@ QUARANTINE = StructType(
 
 
 def quarantined(spark: SparkSession, quarantine: str) -> DataFrame:
-    """Quarantined lines of all merged files, one attempt per file."""
+    """Quarantined lines of all merged files, one finished attempt per file."""
     full = StructType(QUARANTINE.fields + [StructField("batch", StringType()), StructField("attempt", StringType())])
     try:
+        done = spark.read.schema(FINISHED).parquet(f"{quarantine.rstrip('/')}-commits")
         df = spark.read.schema(full).parquet(quarantine)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e):
             return spark.createDataFrame([], QUARANTINE)
         raise
-    chosen = df.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    chosen = done.groupBy("batch").agg(F.min("attempt").alias("attempt"))
     return df.join(chosen, ["batch", "attempt"], "inner").select(*QUARANTINE.fieldNames())

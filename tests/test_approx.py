@@ -8,7 +8,6 @@ import os
 import pytest
 
 from sheaf import jobs
-from sheaf.operators.sketches import misra_gries
 from sheaf.plans import clustering as cl
 from sheaf.plans import movies
 from sheaf.sources import tables as t
@@ -16,20 +15,6 @@ from tests import brute
 from tests.conftest import data_root
 
 
-def test_misra_gries_bounds(spark):
-    rows = [("a", i % 7) for i in range(3000)] + [("a", 100 + i) for i in range(2000)] + [("b", 1)] * 5
-    df = spark.createDataFrame(rows, "g string, item long").repartition(4)
-    est = {(r["g"], r["item"]): r["estimate"] for r in misra_gries(df, "g", "item", 10).collect()}
-    true = {}
-    for g, i in rows:
-        true[(g, i)] = true.get((g, i), 0) + 1
-    n = {"a": 5000, "b": 5}
-    for key, c in true.items():
-        e = est.get(key, 0)
-        assert e <= c and c - e <= n[key[0]] / 11
-    assert est[("b", 1)] == 5
-
-
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_approx_top_movies_within_error(spark, scale):
     folder = os.path.join(data_root(), scale)

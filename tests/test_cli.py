@@ -26,6 +26,8 @@ def test_researcher_report_from_files_cli(spark, delivered):
     cli.run(["researcher-report", "--files", f"{files}/measurements_*.csv", f"{files}/experiments.csv", "--output", out], spark)
     back = read_tsv_report(spark, out, [("researcher", "string"), ("measurement_count", "bigint")]).orderBy("line_no")
     exp = jobs.researcher_report_from_files(spark, folder).collect()
+    bad = spark.read.parquet(f"{out}-quarantine").collect()
+    assert sorted(map(tuple, bad)) == sorted(map(tuple, jobs.quarantine_measurement_lines(spark, folder).collect()))
     assert [(r["researcher"], r["measurement_count"]) for r in back.collect()] == [tuple(r) for r in exp]
     with pytest.raises(Exception):
         cli.run(["researcher-report", "--files", f"{files}/measurements_*.csv", f"{files}/experiments.csv", "--output", out], spark)

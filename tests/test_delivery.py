@@ -104,3 +104,12 @@ def test_generic_header_removal_agrees_with_the_measurement_job(spark):
     lines = tables.csv_lines(spark, folder)
     generic = without_headers(files_named(lines, prefix="measurements_"))
     assert_rows_equal([tuple(r) for r in generic.collect()], [tuple(r) for r in jobs.lines_without_headers(spark, folder).collect()])
+
+
+def test_quotes_count_only_around_whole_fields(spark):
+    # Made-up lines: a stray quote, a quoted id, doubled quotes, an empty first field.
+    lines = ["id,title,genres", '5,3" Disk (1990),Comedy', '"6","Six, ""The""",Drama', ',"",x', '7,a "b, c",d']
+    df = spark.createDataFrame([("movies.csv", k + 1, x) for k, x in enumerate(lines)], "file_name string, line_no long, line string")
+    got = [tuple(r) for r in delivery.load_movie_lines(df).orderBy("line_no").collect()]
+    assert got == [(2, "5", '3" Disk (1990)', "Comedy"), (3, "6", 'Six, "The"', "Drama"), (4, "", "", "x")]
+    assert [r["line_no"] for r in delivery.quarantine_catalog_lines(df).collect()] == [5]
