@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheaf.operators.joins import join_bounded
+from sheaf.session import ensure_checkpoint_dir
 
 MIN_WORDS = 10
 WINDOW = 5
@@ -164,7 +165,8 @@ def judge(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Da
     A distance is null where a guard applies: fewer than ``MIN_DIVERGENCE_WORDS`` words, or a
     language with too little text.
     """
-    references = language_references(docs, text_col, lang_col)
+    ensure_checkpoint_dir(docs.sparkSession)
+    references = language_references(docs, text_col, lang_col).checkpoint()  # one row per language, read twice
     read = docs.withColumns({"_text": _text(text_col), "_lang": _language(lang_col)})
     lines = F.filter(F.split("_text", "\n"), lambda x: x.rlike(r"[^ \t-\r]"))
     measured = _class_counts(_repeated_words(_word_hashes(read))).withColumn("_lines", lines)
