@@ -31,6 +31,7 @@ from sheaf.llm.packing import LOWER, chunks, mix, word_hashes, words
 from sheaf.session import ensure_checkpoint_dir
 
 DEPTH = 6
+SHORT = 3  # contexts up to this length are all counted
 LEAST_SHARE = 1e-5
 DIVERGENCE = 8.0  # nats that a context must save over its shorter one, all occurrences together
 PRIOR = 4.0  # weight of the shorter context in a smoothed distribution
@@ -81,19 +82,28 @@ def _spelling(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, lis
     return data[at], np.repeat(np.arange(len(texts)), sizes - 1), at, codes
 
 
-def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of each context with each next byte."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, 100_000):
-            part = batch.slice(at, 100_000)
-            nexts, owner, _, codes = _spelling(part.column("word"))
-            weight = part.column("trained").to_numpy()[owner].astype(float)
-            for code in codes:
-                used = (code > 0) & (weight > 0)
-                keys, number = np.unique(code[used] | (nexts[used] << np.uint64(48)), return_inverse=True)
-                yield pa.RecordBatch.from_pydict(
-                    {"key": keys.view(np.int64), "n": np.bincount(number, weight[used], len(keys)).astype(np.int64)}
-                )
+def _contexts(lengths: range, within: np.ndarray | None = None):
+    """Count contexts of some lengths with each next byte, if given only below the codes ``within``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 100_000):
+                part = batch.slice(at, 100_000)
+                nexts, owner, _, codes = _spelling(part.column("word"))
+                weight = part.column("trained").to_numpy()[owner].astype(float)
+                used = weight > 0
+                if within is not None:
+                    used &= Tree.find(within, codes[lengths[0]])[1]
+                nexts, weight = nexts[used] << np.uint64(48), weight[used]
+                for length in lengths:
+                    code = codes[length][used]
+                    fits = code > 0
+                    keys, number = np.unique(code[fits] | nexts[fits], return_inverse=True)
+                    yield pa.RecordBatch.from_pydict(
+                        {"key": keys.view(np.int64), "n": np.bincount(number, weight[fits], len(keys)).astype(np.int64)}
+                    )
+
+    return count
 
 
 class Tree:
@@ -130,7 +140,7 @@ class Tree:
         self.keys, self.logs = all_keys[order], np.append(self.logs, logs)[order]
 
     @staticmethod
-    def _find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(table):
             return np.zeros(len(wanted), int), np.zeros(len(wanted), bool)
         at = np.minimum(np.searchsorted(table, wanted), len(table) - 1)
@@ -140,21 +150,34 @@ class Tree:
         """Of each byte after its longest suffix that is a state; unseen ones pass to shorter states."""
         out, todo = np.zeros(len(nexts)), np.arange(len(nexts))
         for code in reversed(codes):
-            at, seen = self._find(self.keys, code[todo] | (nexts[todo] << np.uint64(48)))
+            at, seen = self.find(self.keys, code[todo] | (nexts[todo] << np.uint64(48)))
             out[todo[seen]] += self.logs[at[seen]]
             todo = todo[~seen]
-            at, known = self._find(self.states, code[todo])
+            at, known = self.find(self.states, code[todo])
             out[todo[known]] += self.back[at[known]]
         out[todo] -= np.log10(256)
         return out
 
 
 def fit(table: DataFrame) -> Tree:
-    """Learn the tree from ``word, trained``: count all contexts, keep the frequent, test the rest."""
-    counts = table.select("word", "trained").mapInArrow(_contexts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
+    """Learn the tree from ``word, trained``: count all contexts, keep the frequent, test the rest.
+
+    A context of ``SHORT`` bytes and its next byte make up a context one byte longer, so the counts of
+    short contexts tell which longer ones can be frequent. Only those are counted.
+    """
+
+    def counted(*which) -> DataFrame:
+        found = table.select("word", "trained").mapInArrow(_contexts(*which), "key long, n long")
+        return found.groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
+
+    short = counted(range(SHORT + 1))
+    length = F.shiftrightunsigned("key", 60) - 1
+    least = LEAST_SHARE * (short.where(length == 0).agg(F.sum("n")).first()[0] or 0)
+    grown = short.where((length == SHORT) & (F.col("n") >= least)).select("key").toPandas()["key"].to_numpy(np.int64).view(np.uint64)
+    longer = ((grown & np.uint64((1 << 8 * SHORT) - 1)) << np.uint64(8)) | ((grown >> np.uint64(48)) & np.uint64(0xFF))
+    counts = short.unionByName(counted(range(SHORT + 1, DEPTH + 1), np.sort(longer | np.uint64((SHORT + 2) << 60))))
     context = F.col("key").bitwiseAND(F.lit(~(0xFFF << 48)))
-    symbols = counts.where(F.shiftrightunsigned("key", 60) == 1).agg(F.sum("n")).first()[0] or 0
-    common = counts.groupBy(context.alias("context")).agg(F.sum("n").alias("m")).where(F.col("m") >= LEAST_SHARE * symbols)
+    common = counts.groupBy(context.alias("context")).agg(F.sum("n").alias("m")).where(F.col("m") >= least)
     kept = counts.withColumn("context", context).join(common, "context").select("key", "n").toPandas()
     return Tree(kept["key"].to_numpy(np.int64).view(np.uint64), kept["n"].to_numpy())
 
@@ -182,7 +205,7 @@ def _text_scorer(hashes: np.ndarray, values: np.ndarray):
             data = LOWER[data]
             starts, ends, first = words(data, offsets)
             own, row = word_hashes(data, starts, ends), np.repeat(np.arange(len(part)), np.diff(first))
-            at, known = Tree._find(hashes, own)
+            at, known = Tree.find(hashes, own)
             sums = [np.bincount(row[known], v[at[known]], len(part)) for v in values]
             pairs = np.rec.fromarrays([row[~known].astype(np.uint64), own[~known]], names="row,hash")
             rare, times = np.unique(pairs, return_counts=True)
