@@ -6,6 +6,9 @@ normalised only as far as it can't change their tokens: null counts as empty. A
 digests of all texts, encodes one text for each digest that is missing, and appends those counts.
 A rerun over the same corpus encodes nothing.
 
+Tokenizers that never join a word with the space after it, as byte-level ones do, see each distinct
+word of a task once: texts are cut before single spaces, and their counts are sums over the pieces.
+
 Repeated texts share one count. An empty text has 0 tokens. Extra columns pass through, except
 that names starting with an underscore are reserved for working columns.
 """
@@ -13,7 +16,9 @@ that names starting with an underscore are reserved for working columns.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -25,6 +30,9 @@ from sheaf.session import scratch_path
 
 CACHE_SCHEMA = "version string, digest binary, n_tokens long"
 BATCH_CHARS = 1_000_000  # texts are encoded in batches of about this size, to bound memory
+KNOWN_CHARS = 20_000_000  # total length of the pieces whose counts a task remembers
+
+_BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
 
 
 def _digest(text: Column) -> Column:
@@ -36,8 +44,26 @@ def _tokenizer_bytes(path: str) -> bytes:
         return f.read()
 
 
+def _separable(definition: bytes) -> bool:
+    """Whether a text's tokens are those of its pieces, each from a single space up to the next.
+
+    That holds where words are split by the byte-level pattern, nothing rewrites the text before,
+    and added tokens neither hold nor swallow white space.
+    """
+    parts = json.loads(definition)
+    split = parts.get("pre_tokenizer") or {}
+    return (
+        split.get("type") == "ByteLevel"
+        and split.get("use_regex", True)
+        and not split.get("add_prefix_space", True)
+        and not parts.get("normalizer")
+        and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"\s", t["content"]) for t in parts["added_tokens"])
+    )
+
+
 def _encoder(definition: bytes):
-    """A function from spans of texts to functions that return their token counts."""
+    """A function from batches of texts to batches of their token counts."""
+    separable = _separable(definition)
 
     def encode(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -46,6 +72,22 @@ def _encoder(definition: bytes):
         tokenizer = Tokenizer.from_buffer(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        known: dict[str, int] = {}
+        held = 0
+
+        def count(texts: list[str]) -> list[int]:
+            nonlocal held
+            if not separable:
+                return list(map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+            if held > KNOWN_CHARS:
+                known.clear()
+                held = 0
+            pieces = [_BEFORE_WORD.split(t) for t in texts]
+            new = list({p for own in pieces for p in own if p not in known})
+            known.update(zip(new, map(len, tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
+            held += sum(map(len, new))
+            return [sum(map(known.__getitem__, own)) for own in pieces]
+
         for part in parts:
             counts: list[int] = []
             batch, size = [], 0
@@ -54,7 +96,7 @@ def _encoder(definition: bytes):
                     batch.append(text)
                     size += len(text)
                 if batch and (text is None or size >= BATCH_CHARS):
-                    counts += map(len, tokenizer.encode_batch_fast(batch, add_special_tokens=False))
+                    counts += count(batch)
                     batch, size = [], 0
             yield pd.DataFrame({"digest": part["digest"], "n_tokens": counts})
 
