@@ -481,3 +481,23 @@ def rating_histogram_per_genre(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC calendar month of rated_at: ratings rows, usable ratings, their sum and mean."""
     return movies.monthly_ratings(t.ratings(spark, folder))
+
+
+def late_rating_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC month of rated_at, the share of ratings that arrived more than 24 hours later."""
+    return movies.late_rating_share(t.read_table(spark, folder, "rating_arrivals"))
+
+
+def cluster_marker_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fitted cluster: its points, each marker's standard deviation, the mean distance to the centroid."""
+    return clustering.cluster_marker_spread(t.measurements(spark, folder))
+
+
+def researcher_cluster_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Per researcher and cluster, the credited points and their share of all the researcher's."""
+    return clustering.researcher_cluster_shares(t.experiments(spark, folder), t.measurements(spark, folder))
+
+
+def population_shift_by_strain(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tissue, strain and cluster: the mean share over samples, and its shift from the wild type's."""
+    return clustering.population_shift_by_strain(t.experiments(spark, folder), t.measurements(spark, folder))

@@ -11,11 +11,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from sheaf.functions.numeric import all_finite
+from sheaf.functions.text import strip_ws
 from sheaf.operators import kmeans as km
 from sheaf.operators.caching import persisted
 from sheaf.operators.joins import join_bounded
@@ -33,6 +34,7 @@ INITIAL_CENTROIDS = [
     (0.125, 0.375, 0.625),
 ]
 ITERATIONS = 10
+WILD_TYPE = "WT"  # strain that others are compared with
 KEEP_FRACTION = 0.9
 TRIM_ORDER = ("sq_distance", *MARKERS)
 
@@ -165,6 +167,65 @@ def cluster_frequencies_per_researcher(experiments: DataFrame, measurements: Dat
     )
 
 
+def cluster_marker_spread(measurements: DataFrame) -> DataFrame:
+    """Per fitted cluster: its points, each marker's standard deviation, the mean distance to the centroid."""
+    labelled = cell_cluster_labels(measurements)
+    stats = labelled.groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("point_count"),
+        *[F.stddev_samp(m).alias(f"{m}_sd") for m in MARKERS],
+        F.avg(F.sqrt("sq_distance")).alias("mean_distance"),
+    )
+    clusters = measurements.sparkSession.range(1, len(INITIAL_CENTROIDS) + 1).select(F.col("id").cast("int").alias("cluster_id"))
+    return clusters.join(stats, "cluster_id", "left").fillna(0, ["point_count"])
+
+
+def _per_cluster(value: str) -> Column:
+    """In a group's rows by cluster, a struct for each cluster with its sum of ``value``, 0 if it has none."""
+    return F.array(
+        *[
+            F.struct(
+                F.lit(k).alias("cluster_id"), F.coalesce(F.sum(F.when(F.col("cluster_id") == k, F.col(value))), F.lit(0)).alias(value)
+            )
+            for k in initial_centroids()
+        ]
+    )
+
+
+def researcher_cluster_shares(experiments: DataFrame, measurements: DataFrame) -> DataFrame:
+    """Per researcher and cluster, the credited points and their share of all the researcher's."""
+    counts = cluster_frequencies_per_researcher(experiments, measurements)
+    totals = counts.groupBy("researcher").agg(
+        F.sum("measurement_count").alias("total"), _per_cluster("measurement_count").alias("clusters")
+    )
+    return totals.select("researcher", "total", F.inline("clusters")).select(
+        "researcher", "cluster_id", "measurement_count", (F.col("measurement_count") / F.col("total")).alias("share")
+    )
+
+
+def population_shift_by_strain(experiments: DataFrame, measurements: DataFrame) -> DataFrame:
+    """Per tissue, strain and cluster: the mean share over samples, and its shift from the wild type's.
+
+    Every sample weighs the same, however many points it has. A sample registered under several
+    strains or tissues counts once in each.
+    """
+    shares = cluster_frequencies_per_sample(measurements).groupBy("sample_id").agg(_per_cluster("fraction").alias("clusters"))
+    registered = experiments.select(
+        strip_ws("sample_id").alias("sample_id"), strip_ws("c04").alias("tissue"), strip_ws("c05").alias("strain")
+    ).distinct()
+    means = (
+        registered.join(shares, "sample_id")
+        .select("tissue", "strain", F.inline("clusters"))
+        .groupBy("tissue", "strain", "cluster_id")
+        .agg(
+            F.count(F.lit(1)).alias("sample_count"),
+            F.avg("fraction").alias("mean_share"),
+            F.stddev_samp("fraction").alias("sd_share"),
+        )
+    )
+    wild = F.max(F.when(F.col("strain") == WILD_TYPE, F.col("mean_share"))).over(Window.partitionBy("tissue", "cluster_id"))
+    return means.withColumn("shift", F.col("mean_share") - wild)
+
+
 # The per-cluster outlier trim and the refit
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheaf.functions.numeric import is_usable
@@ -313,6 +313,11 @@ GROUP BY month
 """
 
 
+def _utc_wall_clock(df: DataFrame, column: str) -> Column:
+    session_zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
+    return F.convert_timezone(F.lit(session_zone), F.lit("UTC"), F.col(column).cast("timestamp_ntz"))
+
+
 def monthly_ratings(ratings: DataFrame) -> DataFrame:
     """Per UTC calendar month of rated_at: ratings rows, usable ratings, their sum and mean.
 
@@ -322,12 +327,33 @@ def monthly_ratings(ratings: DataFrame) -> DataFrame:
     usable = is_usable("rating")
     s = F.sum(F.when(usable, F.col("rating")))
     n = F.count(F.when(usable, 1))
-    session_zone = ratings.sparkSession.conf.get("spark.sql.session.timeZone")
-    utc_wall_clock = F.convert_timezone(F.lit(session_zone), F.lit("UTC"), F.col("rated_at").cast("timestamp_ntz"))
-    month = F.date_format(utc_wall_clock, "yyyy-MM")
+    month = F.date_format(_utc_wall_clock(ratings, "rated_at"), "yyyy-MM")
     return (
         ratings.where(F.col("rated_at").isNotNull())
         .groupBy(month.alias("month"))
         .agg(F.count(F.lit(1)).alias("rating_rows"), n.alias("usable_rows"), s.alias("rating_sum"),
              (s / F.when(n > 0, n)).alias("avg_rating"))
     )
+
+
+LATE_RATING_SHARE_SQL = """
+SELECT CAST(date_trunc('month', make_timestamp(epoch_us(rated_at))) AS DATE) AS month,
+       count(*) AS rating_count,
+       count(*) FILTER (epoch_us(arrived_at) - epoch_us(rated_at) > 86400000000) AS late_count,
+       count(*) FILTER (epoch_us(arrived_at) - epoch_us(rated_at) > 86400000000) / count(*) AS late_share
+FROM rating_arrivals WHERE rated_at IS NOT NULL AND arrived_at IS NOT NULL GROUP BY 1
+"""
+
+
+def late_rating_share(arrivals: DataFrame) -> DataFrame:
+    """Per UTC month of rated_at, how many ratings arrived more than 24 hours later, and their share.
+
+    Tells how long a stream's watermark must wait. Rows without either time are left out.
+    """
+    late = F.unix_micros("arrived_at") - F.unix_micros("rated_at") > 24 * 3600 * 1_000_000
+    return (
+        arrivals.where(F.col("rated_at").isNotNull() & F.col("arrived_at").isNotNull())
+        .groupBy(F.trunc(_utc_wall_clock(arrivals, "rated_at"), "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("rating_count"), F.count_if(late).alias("late_count"))
+        .withColumn("late_share", F.col("late_count") / F.col("rating_count"))
+    )
