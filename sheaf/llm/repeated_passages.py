@@ -142,16 +142,14 @@ def _single_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             at = at[at + LENGTH <= offsets[k + 1]]
             ranks = hashes.at(at, at + LENGTH).view(np.int64)
             yield pa.RecordBatch.from_pydict(
-                {"bucket": ranks, "rank": ranks, "id": np.full(len(at), doc), "start": at - offsets[k], "n": np.ones(len(at), np.int64)}
+                {"rank": ranks, "id": np.full(len(at), doc), "start": at - offsets[k]}
             )
 
 
-_ROW = "bucket long, rank long, id long, start long, n long"
-
-
-def _ranked(rows: DataFrame) -> DataFrame:
-    order = ["bucket", "rank", "id", "start"]
-    return rows.repartition("bucket").sortWithinPartitions(*order).mapInArrow(
+def _ranked(rows: DataFrame, bucket: str = "bucket", n: str = "n") -> DataFrame:
+    order = dict.fromkeys([bucket, "rank", "id", "start"])
+    names = [F.col(bucket).alias("bucket"), "rank", "id", "start", F.expr(n).cast("long").alias("n")]
+    return rows.repartition(bucket).sortWithinPartitions(*order).select(*names).mapInArrow(
         _sorted_buckets, "id long, start long, n long, open boolean"
     )
 
@@ -159,9 +157,10 @@ def _ranked(rows: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``id, spans`` for documents ``id, text``: runs of suffixes ``start, n`` that occur earlier."""
     ensure_checkpoint_dir(docs.sparkSession)
-    settled = _ranked(docs.mapInArrow(_stretches, _ROW)).checkpoint()
+    settled = _ranked(docs.mapInArrow(_stretches, "bucket long, rank long, id long, start long, n long")).checkpoint()
     runs = settled.where("open").groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
-    single = _ranked(docs.join(runs, "id").select("id", "text", "runs").mapInArrow(_single_suffixes, _ROW))
+    suffixes = docs.join(runs, "id").select("id", "text", "runs").mapInArrow(_single_suffixes, "rank long, id long, start long")
+    single = _ranked(suffixes, bucket="rank", n="1")
     found = settled.where("not open").unionByName(single)
     return found.groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
 
@@ -215,5 +214,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 def repeated_passage_report(docs: DataFrame) -> DataFrame:
     """Per document: its bytes, how many go, in how many runs, and a digest of what stays."""
     read = docs.select(F.col("doc_id").alias("id"), "text")
-    found = read.join(repeated_spans(read.where("id is not null")), "id", "left").select("id", "text", "spans")
+    # Texts are joined by id twice, here and for single suffixes; with equal filters they are shuffled once.
+    known = read.where("id is not null")
+    found = known.join(repeated_spans(known), "id", "left").select("id", "text", "spans")
+    found = found.unionByName(read.where("id is null"), allowMissingColumns=True)
     return found.mapInArrow(_report, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
