@@ -8,7 +8,7 @@ round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheaf.plans import clustering, cytometry, delivery, movies
@@ -422,6 +422,14 @@ def streaming_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     return stream_kmeans.current_model(spark, f"{root}/model", clustering.MARKERS)
 
 
+def _rated_in(year: str) -> Column:
+    """Ratings of a year, or undated ones, as a filter that reaches the Parquet scan."""
+    if year == "undated":
+        return F.col("rated_at").isNull()
+    start, end = (F.lit(f"{int(year) + k:04d}-01-01").cast("timestamp") for k in (0, 1))
+    return (F.col("rated_at") >= start) & (F.col("rated_at") < end)
+
+
 def incremental_genre_totals_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the ratings year by year (undated rows as one more batch), then replay the first batch."""
     ratings = t.ratings(spark, folder)
@@ -430,9 +438,9 @@ def incremental_genre_totals_merge(spark: SparkSession, folder: str) -> DataFram
     year = F.coalesce(F.year("rated_at").cast("string"), F.lit("undated"))
     batches = sorted(r[0] for r in ratings.select(year.alias("y")).distinct().collect())
     for b in batches:
-        incremental.merge_ratings_batch(table, f"year={b}", ratings.where(year == b), movie_table)
+        incremental.merge_ratings_batch(table, f"year={b}", ratings.where(_rated_in(b)), movie_table)
     if batches:
-        incremental.merge_ratings_batch(table, f"year={batches[0]}", ratings.where(year == batches[0]), movie_table)
+        incremental.merge_ratings_batch(table, f"year={batches[0]}", ratings.where(_rated_in(batches[0])), movie_table)
     return incremental.genre_totals(table)
 
 

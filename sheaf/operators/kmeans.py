@@ -209,11 +209,12 @@ def fit_many(
 
     Each round labels every point with its nearest centroid (highest id on ties), then moves
     each centroid to the mean of its points; an empty cluster keeps its centroid. There is no
-    convergence test. All models share each round's scan of the persisted points.
+    convergence test. All models share each round's scan of the persisted points; points that the
+    caller has cached are not cached again.
     """
     features = tuple(features)
     fits = [KMeansFit(features, {int(i): tuple(map(float, c)) for i, c in init.items()}) for init in inits]
-    with persisted(spread(points.select(*features))) as pts:
+    with persisted(points if points.is_cached else spread(points.select(*features))) as pts:
         # The first round also fills the cache and counts the points; the centroid form for
         # the later rounds is chosen from that count.
         inline = False

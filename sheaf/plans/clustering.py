@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 from sheaf.functions.numeric import all_finite
 from sheaf.functions.text import strip_ws
 from sheaf.operators import kmeans as km
-from sheaf.operators.caching import persisted
+from sheaf.operators.caching import persisted, spread
 from sheaf.operators.joins import join_bounded
 from sheaf.operators.trim import lowest_fraction_cuts, split_lowest_fraction
 from sheaf.plans.cytometry import sample_researchers, valid_measurements
@@ -89,7 +89,7 @@ def kmeans_cost_history(spark: SparkSession, measurements: DataFrame) -> DataFra
 def kmeans_warm_start_refit(spark: SparkSession, measurements: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """Continue the ten-round fit for ``iterations`` more rounds from its final centroids."""
     points = clustering_points(measurements)
-    with persisted(points.select(*MARKERS)) as pts:
+    with persisted(spread(points.select(*MARKERS))) as pts:
         first = fit_points(pts)
         return fit_points(pts, init=first.centroids, iterations=iterations).clusters_df(spark)
 
@@ -115,7 +115,7 @@ def kmeans_k_sweep(spark: SparkSession, measurements: DataFrame, ks: Sequence[in
     counts clusters without a point in the last round.
     """
     points = clustering_points(measurements).select(*MARKERS)
-    with persisted(points) as pts:
+    with persisted(spread(points)) as pts:
         fits = km.fit_many(pts, MARKERS, [initial_centroids(k) for k in ks], ITERATIONS)
         final = km.costs(pts, MARKERS, [f.centroids for f in fits])
     schema = StructType(

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from sheaf.functions.numeric import all_finite
 from sheaf.functions.text import strip_ws
 from sheaf.operators.gate import gate_reason, range_gate
+from sheaf.operators.joins import join_bounded
 from sheaf.operators.rollups import count_per_key
 from sheaf.operators.tags import explode_tags
 from sheaf.plans.sqltext import strip_sql as _strip_sql
 from sheaf.schemas import MARKERS, MEASUREMENT_COLUMNS, SCATTER_BOUNDS
+from sheaf.session import ensure_checkpoint_dir
 from sheaf.sources.reports import read_tsv_report, write_tsv_report
 
 VALID_MEASUREMENTS_SQL = f"""
@@ -260,11 +262,16 @@ def duplicate_measurement_rows(measurements: DataFrame) -> DataFrame:
     """Per trimmed sample: distinct measurement rows that occur more than once, and the extra copies.
 
     Copies of a row count as separate cells in every job, so they weigh twice in k-means and in
-    the researcher credit.
+    the researcher credit. Rows are counted by hash first, so that only those whose hash repeats are
+    shuffled whole.
     """
     cols = measurements.columns
+    ensure_checkpoint_dir(measurements.sparkSession)
+    digest = F.xxhash64(*cols).alias("_digest")
+    repeated = measurements.groupBy(digest).count().where("count > 1").select("_digest").checkpoint()
     repeats = (
-        measurements.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+        join_bounded(measurements.select("*", digest), repeated, "_digest", "left_semi")
+        .groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)
         .select(strip_ws("sample_id").alias("sample_id"), "n")
     )
