@@ -1,21 +1,20 @@
-"""Score texts with a probabilistic suffix tree over the letters of their words.
-
-A text is a sequence of words and one end. A word is spelt byte by byte up to its closing space,
-and the tree predicts each byte from what the word has so far: from the longest of its suffixes
-that is a state. States are contexts of up to ``DEPTH`` bytes that make up at least ``LEAST_SHARE``
-of all, and whose next-byte distribution diverges from that of the context one byte shorter. Each
-distribution is smoothed with the one below it, down to a uniform one, so every text has a
-probability. By their share there are at most ``1 / LEAST_SHARE`` states of each length, which
-bounds the model however large the corpus is; its counts cover all of it.
-
-A known word's share of the corpus is smoothed with the probability of its spelling. Words that
-training never saw count as one symbol, as in the base score, whose probability is the share of
-words seen once. Since a prediction never looks past the word's start, each distinct
-word is scored once. The most
-frequent words, at most ``FREQUENT``, are looked up where the texts are read; only the others are
-shuffled and joined. Words are A-Z lower-cased. They are matched by 64-bit hashes.
-
-Null texts have only their end. Rows that share an id are scored as one text.
+"""Score texts with a probabilistic suffix tree over their bytes.
+
+A text is spelt as its words, A-Z lower-cased and each closed by a space, and one end. The tree
+predicts every byte, those of unseen words included, from the longest suffix of what precedes it
+that is a state; suffixes cross word borders, so word order counts. States are contexts of up to
+``DEPTH`` bytes that occur at least ``LEAST_COUNT`` times in training and whose next-byte distribution
+diverges from that of the longest shorter state. Each distribution is smoothed with the one of that
+state, down to a uniform one, so every text has a probability.
+
+A window is a byte with the ``DEPTH`` before it. Each distinct window's probability is worked out
+once. All contexts that end in the same ``SHORT`` + 1 bytes are in one partition, so the tree is
+never held as a whole and grows with the corpus. The most frequent windows and words are looked
+up where the texts are read; only the others are shuffled and joined.
+
+Beside it stands a base score from plain word counts, in which all words that training never saw are
+one symbol. Words are matched by 63-bit hashes. Null texts have only their end. Rows that share an id
+are scored as one text.
 """
 
 from __future__ import annotations
@@ -27,201 +26,147 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheaf.llm.packing import LOWER, chunks, mix, word_hashes, words
+from sheaf.llm.packing import LOWER, WORD, chunks, mix, word_hashes, words
 from sheaf.session import ensure_checkpoint_dir
 
 DEPTH = 6
-SHORT = 3  # contexts up to this length are all counted
-LEAST_SHARE = 1e-5
+SHORT = 2  # contexts up to this length are few enough to be known everywhere
+LEAST_COUNT = 4
 DIVERGENCE = 8.0  # nats that a context must save over its shorter one, all occurrences together
 PRIOR = 4.0  # weight of the shorter context in a smoothed distribution
-FREQUENT = 400_000
-SPELLING = 0.1  # occurrences given to spelling, for each distinct word
+FREQUENT_WINDOWS, FREQUENT_WORDS = 1_000_000, 200_000  # at most so many are sent everywhere
+GROUP = 200_000  # windows whose contexts are worked out together, about
 ALPHA = 0.1  # added to counts in the base score
 
-_END = np.uint64(1)  # stands for a text's end among the word hashes
-_CLOSE = 32
+_IS_WORD = np.uint64(1 << 63)  # words are negative as signed numbers, windows are not
+_END_WORD = _IS_WORD | np.uint64(1)
+_NEXT = 0xFF << 8 * DEPTH  # where a window holds the byte to predict; its context is below, last byte lowest
+_SPACE, _BREAK = 32, 10  # neither occurs within a word
 
 
-def _word_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct words of each chunk with how often they occur in training texts and in all."""
-    for part, data, offsets in chunks(batches):
-        data = LOWER[data]
-        starts, ends, first = words(data, offsets)
-        train = part.column("train").to_numpy(zero_copy_only=False)
-        hashes, pick, number = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        weight = np.repeat(train, np.diff(first)).astype(float)
-        raw = data.tobytes()
-        texts = [raw[a:b] for a, b in zip(starts[pick], ends[pick], strict=True)]
-        yield pa.RecordBatch.from_pydict(
-            {
-                "hash": np.append(hashes, _END).view(np.int64),
-                "word": pa.array([*texts, b""], pa.binary()),
-                "trained": np.append(np.bincount(number, weight, len(pick)), train.sum()).astype(np.int64),
-                "total": np.append(np.bincount(number, minlength=len(pick)), len(part)).astype(np.int64),
-            }
-        )
-
-
-def _spelling(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Every byte to predict with its word's number and, for each length, its context as a code.
-
-    A code holds the context's bytes and, in the top bits, its length; where the word is still too
-    short it is 0. The word's start counts as a byte of the context.
-    """
-    texts = [b"\n" + w + b" " for w in column.to_pylist()]
-    data = np.frombuffer(b"".join(texts), np.uint8).astype(np.uint64)
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    at = np.flatnonzero(place > 0)
-    code, codes = np.zeros(len(at), np.uint64), [np.full(len(at), 1 << 60, np.uint64)]
-    for k in range(1, DEPTH + 1):
-        fits = place[at] >= k
-        code = code | np.where(fits, data[at - np.where(fits, k, 0)] << np.uint64(8 * (k - 1)), np.uint64(0))
-        codes.append(np.where(fits, code | np.uint64((k + 1) << 60), np.uint64(0)))
-    return data[at], np.repeat(np.arange(len(texts)), sizes - 1), at, codes
-
-
-def _contexts(lengths: range, within: np.ndarray | None = None):
-    """Count contexts of some lengths with each next byte, if given only below the codes ``within``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 100_000):
-                part = batch.slice(at, 100_000)
-                nexts, owner, _, codes = _spelling(part.column("word"))
-                weight = part.column("trained").to_numpy()[owner].astype(float)
-                used = weight > 0
-                if within is not None:
-                    used &= Tree.find(within, codes[lengths[0]])[1]
-                nexts, weight = nexts[used] << np.uint64(48), weight[used]
-                for length in lengths:
-                    code = codes[length][used]
-                    fits = code > 0
-                    keys, number = np.unique(code[fits] | nexts[fits], return_inverse=True)
-                    yield pa.RecordBatch.from_pydict(
-                        {"key": keys.view(np.int64), "n": np.bincount(number, weight[fits], len(keys)).astype(np.int64)}
-                    )
-
-    return count
-
-
-class Tree:
-    """States with the log-probabilities (base 10) of the bytes seen after them."""
-
-    def __init__(self, keys: np.ndarray, n: np.ndarray) -> None:
-        nexts = (keys >> np.uint64(48)) & np.uint64(0xFFF)
-        contexts = keys & ~(np.uint64(0xFFF) << np.uint64(48))
-        self.states, self.back = np.zeros(0, np.uint64), np.zeros(0)
-        self.keys, self.logs = np.zeros(0, np.uint64), np.zeros(0)
-        lengths = (contexts >> np.uint64(60)).astype(int) - 1
-        for length in range(DEPTH + 1):
-            own = lengths == length
-            if not own.any():
-                continue
-            c, a, k = contexts[own], nexts[own], n[own].astype(float)
-            states, number = np.unique(c, return_inverse=True)
-            total = np.bincount(number, k)
-            shorter = self.log_probability(a, [self.shorten(c, m) for m in range(length)])
-            p = (k + PRIOR * 10**shorter) / (total + PRIOR)[number]
-            saved = np.bincount(number, k * (np.log(p) - np.log(10) * shorter))
-            keep = (saved >= DIVERGENCE) | (length == 0)
-            back = np.log10(PRIOR / (total + PRIOR))
-            self._add(states[keep], back[keep], keys[own][keep[number]], np.log10(p)[keep[number]])
-
-    @staticmethod
-    def shorten(codes: np.ndarray, length: int) -> np.ndarray:
-        return (codes & np.uint64((1 << (8 * length)) - 1)) | np.uint64((length + 1) << 60)
-
-    def _add(self, states: np.ndarray, back: np.ndarray, keys: np.ndarray, logs: np.ndarray) -> None:
-        order = np.argsort(all_states := np.append(self.states, states))
-        self.states, self.back = all_states[order], np.append(self.back, back)[order]
-        order = np.argsort(all_keys := np.append(self.keys, keys))
-        self.keys, self.logs = all_keys[order], np.append(self.logs, logs)[order]
-
-    @staticmethod
-    def find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not len(table):
-            return np.zeros(len(wanted), int), np.zeros(len(wanted), bool)
-        at = np.minimum(np.searchsorted(table, wanted), len(table) - 1)
-        return at, table[at] == wanted
-
-    def log_probability(self, nexts: np.ndarray, codes: list[np.ndarray]) -> np.ndarray:
-        """Of each byte after its longest suffix that is a state; unseen ones pass to shorter states."""
-        out, todo = np.zeros(len(nexts)), np.arange(len(nexts))
-        for code in reversed(codes):
-            at, seen = self.find(self.keys, code[todo] | (nexts[todo] << np.uint64(48)))
-            out[todo[seen]] += self.logs[at[seen]]
-            todo = todo[~seen]
-            at, known = self.find(self.states, code[todo])
-            out[todo[known]] += self.back[at[known]]
-        out[todo] -= np.log10(256)
-        return out
-
-
-def fit(table: DataFrame) -> Tree:
-    """Learn the tree from ``word, trained``: count all contexts, keep the frequent, test the rest.
-
-    A context of ``SHORT`` bytes and its next byte make up a context one byte longer, so the counts of
-    short contexts tell which longer ones can be frequent. Only those are counted.
-    """
+def windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The windows of all rows in order, and how many each row has.
 
-    def counted(*which) -> DataFrame:
-        found = table.select("word", "trained").mapInArrow(_contexts(*which), "key long, n long")
-        return found.groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
-
-    short = counted(range(SHORT + 1))
-    length = F.shiftrightunsigned("key", 60) - 1
-    least = LEAST_SHARE * (short.where(length == 0).agg(F.sum("n")).first()[0] or 0)
-    grown = short.where((length == SHORT) & (F.col("n") >= least)).select("key").toPandas()["key"].to_numpy(np.int64).view(np.uint64)
-    longer = ((grown & np.uint64((1 << 8 * SHORT) - 1)) << np.uint64(8)) | ((grown >> np.uint64(48)) & np.uint64(0xFF))
-    counts = short.unionByName(counted(range(SHORT + 1, DEPTH + 1), np.sort(longer | np.uint64((SHORT + 2) << 60))))
-    context = F.col("key").bitwiseAND(F.lit(~(0xFFF << 48)))
-    common = counts.groupBy(context.alias("context")).agg(F.sum("n").alias("m")).where(F.col("m") >= least)
-    kept = counts.withColumn("context", context).join(common, "context").select("key", "n").toPandas()
-    return Tree(kept["key"].to_numpy(np.int64).view(np.uint64), kept["n"].to_numpy())
+    A row's first context is a break; what lies before it is 0.
+    """
+    n_words = np.diff(first)
+    after = np.append(0, np.cumsum(ends - starts + 1))
+    spaces = after[1:] + np.repeat(np.arange(len(n_words)), n_words)
+    breaks = np.append(0, after[first[1:]] + np.arange(1, len(n_words) + 1))
+    letters = np.ones(breaks[-1] + 1, bool)
+    letters[spaces] = letters[breaks] = False
+    spelt = np.full(len(letters), _SPACE, np.uint64)
+    spelt[breaks] = _BREAK
+    spelt[letters] = data[WORD[data]]
+    found = spelt[1:] << np.uint64(8 * DEPTH)
+    for k in range(DEPTH):
+        found[k:] |= spelt[: len(found) - k] << np.uint64(8 * k)
+    for k in range(1, DEPTH):
+        early = breaks[:-1] + k - 1
+        early = early[early < breaks[1:]]
+        found[early] &= np.uint64(_NEXT | (1 << 8 * k) - 1)
+    return found, np.diff(breaks)
+
+
+def _symbols(data: np.ndarray, offsets: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """Words, ends included, and windows, each with the rows they are in."""
+    data = LOWER[data]
+    starts, ends, first = words(data, offsets)
+    rows = np.arange(len(offsets) - 1)
+    own = np.append(word_hashes(data, starts, ends) | _IS_WORD, np.full(len(rows), _END_WORD))
+    found, sizes = windows(data, starts, ends, first)
+    return (own, np.append(np.repeat(rows, np.diff(first)), rows)), (found, np.repeat(rows, sizes))
+
+
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct words and windows of each chunk with how often they occur in training texts and in all."""
+    for part, data, offsets in chunks(batches):
+        train = part.column("train").to_numpy(zero_copy_only=False).astype(bool)
+        for own, row in _symbols(data, offsets):
+            keys, total = np.unique(own, return_counts=True)
+            learnt, times = np.unique(own[train[row]], return_counts=True)
+            trained = np.zeros(len(keys), np.int64)
+            trained[np.searchsorted(keys, learnt)] = times
+            yield pa.RecordBatch.from_pydict({"hash": keys.view(np.int64), "trained": trained, "total": total.astype(np.int64)})
 
 
-def _word_scorer(tree: Tree):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 100_000):
-                part = batch.slice(at, 100_000)
-                nexts, owner, _, codes = _spelling(part.column("word"))
-                logs = np.bincount(owner, tree.log_probability(nexts, codes), part.num_rows)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("hash"), part.column("trained"), part.column("total"), pa.array(logs)],
-                    ["hash", "trained", "total", "log"],
-                )
+def refine(p: np.ndarray, found: np.ndarray, n: np.ndarray, lengths: range) -> np.ndarray:
+    """Probabilities of distinct windows by their contexts of the given lengths, from those by shorter ones.
 
-    return score
+    ``n`` counts the windows in training. All windows with a context in common must be there.
+    """
+    for length in lengths:
+        _, state = np.unique(found & np.uint64((1 << 8 * length) - 1), return_inverse=True)
+        _, branch = np.unique(found & np.uint64(_NEXT | (1 << 8 * length) - 1), return_inverse=True)
+        total = np.bincount(state, n)[state]
+        longer = (np.bincount(branch, n)[branch] + PRIOR * p) / (total + PRIOR)
+        saved = np.bincount(state, n * np.log(longer / p))[state]
+        p = np.where((total >= LEAST_COUNT) & (saved >= DIVERGENCE), longer, p)
+    return p
+
+
+def window_scores(counted: DataFrame) -> DataFrame:
+    """``hash, total, log``: the log-probability (base 10) of each window of ``hash, trained, total``."""
+    head = F.col("hash").bitwiseAND(F.lit(_NEXT | (1 << 8 * SHORT) - 1))
+    short = counted.groupBy(head.alias("hash")).agg(F.sum("trained").alias("n"), F.count("*").alias("windows")).orderBy("hash").toArrow()
+    heads = short["hash"].to_numpy().view(np.uint64)
+    by_head = refine(np.full(len(heads), 1 / 256), heads, short["n"].to_numpy().astype(float), range(SHORT + 1))
+
+    def score(group: pa.Table) -> pa.Table:
+        found = group.column("hash").to_numpy().view(np.uint64)
+        p = by_head[np.searchsorted(heads, found & np.uint64(_NEXT | (1 << 8 * SHORT) - 1))]
+        p = refine(p, found, group.column("trained").to_numpy().astype(float), range(SHORT + 1, DEPTH + 1))
+        return pa.table({"hash": group.column("hash"), "total": group.column("total"), "log": np.log10(p)})
+
+    tail = F.col("hash").bitwiseAND(F.lit((1 << 8 * (SHORT + 1)) - 1))
+    groups = max(64, int(short["windows"].to_numpy().sum()) // GROUP)
+    return counted.groupBy(F.pmod(F.xxhash64(tail), F.lit(groups))).applyInArrow(score, "hash long, total long, log double")
+
+
+def _frequent(scored: DataFrame, most: int, *columns: str) -> tuple[object, list[np.ndarray]]:
+    """A condition that at most ``most`` rows of ``scored`` meet, by their ``level``, and those rows' columns in order of hash."""
+    least, held = None, 0
+    for r in scored.groupBy("level").count().orderBy(F.desc("level")).collect():
+        held += r["count"]
+        if held > most:
+            break
+        least = r["level"]
+    often = F.col("level") >= least if least is not None else F.lit(False)
+    rows = scored.where(often).select("hash", *columns).orderBy("hash").toArrow()
+    return often, [rows["hash"].to_numpy().view(np.uint64), *(rows[c].to_numpy() for c in columns)]
 
 
-def _text_scorer(hashes: np.ndarray, values: np.ndarray):
-    """Sums over frequent words for each text, and one row for each of its other distinct words."""
+def _text_scorer(by_word: list[np.ndarray], by_window: list[np.ndarray]):
+    """Sums over frequent symbols for each text, and one row for each of its other distinct symbols."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, offsets in chunks(batches):
-            data = LOWER[data]
-            starts, ends, first = words(data, offsets)
-            own, row = word_hashes(data, starts, ends), np.repeat(np.arange(len(part)), np.diff(first))
-            at, known = Tree.find(hashes, own)
-            sums = [np.bincount(row[known], v[at[known]], len(part)) for v in values]
-            pairs = np.rec.fromarrays([row[~known].astype(np.uint64), own[~known]], names="row,hash")
-            rare, times = np.unique(pairs, return_counts=True)
-            n = len(part)
+            n, sums, rare = len(part), [], []
+            both = _symbols(data, offsets)
+            for (own, row), (hashes, *values) in zip(both, (by_word, by_window), strict=True):
+                keys, number = np.unique(own, return_inverse=True)
+                at = np.minimum(np.searchsorted(hashes, keys), max(len(hashes) - 1, 0))
+                seen = hashes[at] == keys if len(hashes) else np.zeros(len(keys), bool)
+                for v in values:
+                    known = np.zeros(len(keys))
+                    known[seen] = v[at[seen]]
+                    sums.append(np.bincount(row, known[number], n))
+                other = ~seen[number]
+                pairs, times = np.unique((row[other] << 32) | number[other], return_counts=True)
+                rare.append((pairs >> 32, keys[pairs & 0xFFFFFFFF], times))
+            rows, symbols, times = (np.concatenate(x) for x in zip(*rare, strict=True))
             # Sums take a random key, which spreads them over the join's partitions; ``times`` 0 marks them.
-            key = np.concatenate([mix(offsets[:-1].astype(np.uint64) + np.uint64(len(data))), rare["hash"]])
+            key = np.append(mix(offsets[:-1].astype(np.uint64) + np.uint64(len(data))), symbols)
             pad = np.zeros(len(times))
             yield pa.RecordBatch.from_pydict(
                 {
-                    "id": pa.concat_arrays([part.column("id"), part.column("id").take(pa.array(rare["row"].astype(np.int64)))]),
+                    "id": pa.concat_arrays([part.column("id"), part.column("id").take(pa.array(rows))]),
                     "hash": key.view(np.int64),
-                    "times": np.concatenate([np.zeros(n, np.int64), times]),
-                    "n_tokens": np.concatenate([np.diff(first) + 1, pad.astype(np.int64)]),
-                    "n_known": np.concatenate([sums[0], pad]).astype(np.int64),
-                    "base": np.concatenate([sums[1], pad]),
-                    "log": np.concatenate([sums[2], pad]),
+                    "times": np.append(np.zeros(n, np.int64), times),
+                    "n_tokens": np.append(np.bincount(both[0][1], minlength=n), pad).astype(np.int64),
+                    "n_known": np.append(sums[0], pad).astype(np.int64),
+                    "base": np.append(sums[1], pad),
+                    "log": np.append(sums[2], pad),
                 }
             )
 
@@ -231,56 +176,33 @@ def _text_scorer(hashes: np.ndarray, values: np.ndarray):
 def score_texts(docs: DataFrame) -> DataFrame:
     """Score ``id, text, train``; learn from the rows where ``train`` is true."""
     ensure_checkpoint_dir(docs.sparkSession)
-    counted = docs.mapInArrow(_word_table, "hash long, word binary, trained long, total long")
-    table = counted.groupBy("hash", "word").agg(F.sum("trained").alias("trained"), F.sum("total").alias("total")).checkpoint()
-    n, v, once = table.agg(
-        F.sum("trained"), F.count_if(F.col("trained") > 0), F.count_if(F.col("trained") == 1)
-    ).first()
+    counted = docs.mapInArrow(_counts, "hash long, trained long, total long")
+    table = counted.groupBy("hash").agg(F.sum("trained").alias("trained"), F.sum("total").alias("total")).checkpoint()
+    own = table.where("hash < 0")
+    n, v = own.agg(F.sum("trained"), F.count_if(F.col("trained") > 0)).first()
     n = n or 0
-    spelt = table.mapInArrow(_word_scorer(fit(table)), "hash long, trained long, total long, log double")
-    unknown = (once + 1) / (n + 2)
-    spelling = SPELLING * v
-    own = F.log10((1 - unknown) * (F.col("trained") + spelling * F.pow(F.lit(10.0), "log")) / F.lit(n + spelling + 1.0))
-    new = F.lit(float(np.log10(unknown)))
-    scored = spelt.withColumn("log", F.when(F.col("trained") > 0, own).otherwise(new)).checkpoint()
-
-    # The least count at which the words that reach it are few enough to be sent everywhere.
-    by_count = scored.groupBy(F.least("total", F.lit(10_000)).alias("total")).count().orderBy(F.desc("total")).collect()
-    least, held = None, 0
-    for r in by_count:
-        held += r["count"]
-        if held > FREQUENT:
-            break
-        least = r["total"]
-    end = scored.where(F.col("hash") == int(_END)).first()
-    frequent = scored.where(F.col("total") >= least if least is not None else F.lit(False)).orderBy("hash").toPandas()
-    hashes = frequent["hash"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    trained = frequent["trained"].to_numpy(float)[order]
-
-    def base(count):
-        return np.log10((count + ALPHA) / (n + ALPHA * (v + 1)))
-
-    values = np.stack([trained > 0, base(trained), frequent["log"].to_numpy(float)[order]]).astype(float)
+    base = F.log10((F.col("trained") + ALPHA) / F.lit(n + ALPHA * (v + 1)))
+    level = F.floor(8 * F.log2("total")).alias("level")
+    by_word = own.select("hash", level, (F.col("trained") > 0).cast("int").alias("known"), base.alias("word_base")).checkpoint()
+    by_window = window_scores(table.where("hash >= 0")).select("hash", level, F.col("log").cast("float").alias("word_log")).checkpoint()
+    often, words_here = _frequent(by_word, FREQUENT_WORDS, "known", "word_base")
+    common, windows_here = _frequent(by_window, FREQUENT_WINDOWS, "word_log")
     parts = docs.mapInArrow(
-        _text_scorer(hashes[order], values),
-        "id long, hash long, times long, n_tokens long, n_known long, base double, log double",
+        _text_scorer(words_here, windows_here), "id long, hash long, times long, n_tokens long, n_known long, base double, log double"
     )
-    rare = scored.where(F.col("total") < least if least is not None else F.lit(True)).select(
-        "hash", "trained", F.col("log").alias("word_log")
+    rare = by_word.where(~often).select("hash", "known", "word_base", F.lit(0.0).cast("float").alias("word_log")).unionByName(
+        by_window.where(~common).select("hash", F.lit(0).alias("known"), F.lit(0.0).alias("word_base"), "word_log")
     )
-    word_base = F.log10((F.col("trained") + ALPHA) / F.lit(n + ALPHA * (v + 1)))
     joined = parts.join(rare, "hash", "left")
 
-    def both(own: str, word) -> object:
-        return F.sum(F.col(own) + F.when(F.col("times") > 0, F.col("times") * word).otherwise(0))
+    def both(own: str, symbol: str) -> object:
+        return F.sum(F.col(own) + F.when(F.col("times") > 0, F.col("times") * F.col(symbol)).otherwise(0))
 
-    known_end, base_end, log_end = int(end["trained"] > 0) if end else 0, float(base(end["trained"])) if end else 0.0, end["log"] if end else 0.0
     return joined.groupBy("id").agg(
         F.sum("n_tokens").alias("n_tokens"),
-        (both("n_known", (F.col("trained") > 0).cast("long")) + known_end).alias("n_known"),
-        (both("base", word_base) + base_end).alias("base_score"),
-        (both("log", F.col("word_log")) + log_end).alias("score"),
+        both("n_known", "known").alias("n_known"),
+        both("base", "word_base").alias("base_score"),
+        both("log", "word_log").alias("score"),
     ).withColumn("train_tokens", F.lit(n).cast("long"))
 
 

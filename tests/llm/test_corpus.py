@@ -90,6 +90,17 @@ def test_text_scores(docs, texts):
     assert held["s"] > held["b"]
 
 
+def test_text_scores_follow_spelling_and_word_order(spark):
+    # Made-up sentences, and letters in no order that stand for gibberish.
+    nouns = ["garden", "river", "window", "market", "teacher", "letter", "mountain", "kitchen"]
+    rows = [(k, f"the {nouns[k % 8]} is near the {nouns[k // 8 % 8]} of the {nouns[k // 64 % 8]}", True) for k in range(512)]
+    new = ["the gardener is near the river", "river the near is gardener the", "xqz gvkwpjrq zx qvbj fgh wqxzk", None]
+    both = rows + [(1000 + k, text, False) for k, text in enumerate(new)]
+    got = {r["id"]: r for r in scores.score_texts(spark.createDataFrame(both, "id long, text string, train boolean")).collect()}
+    fluent, shuffled, gibberish, empty = (got[1000 + k]["score"] for k in range(4))
+    assert 0 > empty and fluent > shuffled + 1 and shuffled > gibberish + 1
+
+
 def test_token_counts_use_the_cache(docs, texts, tmp_path):
     import os
 
