@@ -13,6 +13,8 @@ from sheaf.llm import decontamination, mixing, near_duplicates, quality_rules, r
 from sheaf.session import scratch_path
 from sheaf.sources.tables import read_table
 
+NEAR_DUPLICATE_SIMILARITY = 80  # percent
+
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
@@ -21,7 +23,7 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    return near_duplicates.drop_near_duplicates(docs, similarity=NEAR_DUPLICATE_SIMILARITY)
 
 
 def passage_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

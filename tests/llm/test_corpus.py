@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sheaf.llm import decontamination, mixing, near_duplicates, page_text, quality_rules, repeated_passages, url_filter
 from sheaf.llm import suffix_tree_scores as scores
 from sheaf.llm import token_counts, toxicity
@@ -153,6 +154,17 @@ def test_empty_tables(docs, report):
     assert report(docs.limit(0)).count() == 0
 
 
+def test_near_duplicate_stage_drops_looser_copies(spark):
+    """Made-up pairs of texts with a similarity of 0.82: one of each goes, though they are no pairs at the usual limit."""
+    rows = []
+    for k in range(40):
+        words = [f"w{k}x{j}" for j in range(104)]
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join([*words[:50], "new", *words[51:99], *"abcde"]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.near_dedup(spark, docs, "").collect()} == set(range(0, 80, 2))
+    assert near_duplicates.drop_near_duplicates(docs).count() == 80
+
+
 def test_near_duplicates_in_a_crowded_bucket(spark, monkeypatch):
     """Made-up texts with a common core: every link counts, also between texts far from the most central one."""
     monkeypatch.setattr(near_duplicates, "BLOCK", 30_000)  # several blocks for each bucket
