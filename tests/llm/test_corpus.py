@@ -4,6 +4,7 @@ import hashlib
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,6 +103,13 @@ def test_text_scores_follow_spelling_and_word_order(spark):
     assert 0 > empty and fluent > shuffled + 1 and shuffled > gibberish + 1
 
 
+def test_rare_contexts_count_in_a_large_corpus():
+    # Twenty times "qz" among ten million other pairs.
+    pairs = np.array([ord(b) << 48 | ord(a) for a, b in ("aa", "ab", "qz")], np.uint64)
+    p = scores.refine(np.full(3, 1 / 256), pairs, np.array([5e6, 5e6, 20.0]), range(2))
+    assert p[2] > 0.8
+
+
 def test_token_counts_use_the_cache(docs, texts, tmp_path):
     import os
 
