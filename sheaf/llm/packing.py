@@ -6,7 +6,7 @@ rows a batch has. Null texts count as empty.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +71,23 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(np.add.reduceat(values, firsts) + sizes.astype(np.uint64))
 
 
-def table(batch: pa.RecordBatch, names: list[str], **new: object) -> pa.RecordBatch:
-    """Columns of the batch followed by new ones."""
-    return pa.RecordBatch.from_pydict({n: batch.column(n) for n in names} | {k: pa.array(v) for k, v in new.items()})
+
+def meetings(batches: Iterator[pa.RecordBatch], prepare: Callable[[pa.RecordBatch], object]) -> Iterator[tuple[int, list, object]]:
+    """The visitors of each key, batch by batch, with their kind and all rows that stay at that key.
+
+    Rows are sorted by ``key`` and ``kind``; those of kind 0 stay, all others are visitors. Both are
+    handed on as ``prepare`` makes them of their batches. Only the rows that stay are held.
+    """
+    home, at = [], None
+    for batch in batches:
+        keys, kinds = batch.column("key").to_numpy(), batch.column("kind").to_numpy()
+        edges = np.flatnonzero((keys[1:] != keys[:-1]) | (kinds[1:] != kinds[:-1])) + 1
+        for a, b in zip([0, *edges], [*edges, len(keys)], strict=True):
+            if a == b:
+                continue
+            if keys[a] != at:
+                home, at = [], keys[a]
+            if kinds[a] == 0:
+                home.append(prepare(batch.slice(a, b - a)))
+            elif home:
+                yield int(kinds[a]), home, prepare(batch.slice(a, b - a))
