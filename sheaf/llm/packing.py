@@ -20,8 +20,10 @@ WORD = np.ones(256, dtype=bool)  # every byte but ASCII white space
 WORD[[9, 10, 11, 12, 13, 32]] = False
 
 
-def chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Slices of the batches with the column's bytes and row offsets, about ``CHUNK_BYTES`` each.
+def chunks(
+    batches: Iterator[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Slices of the batches with the column's bytes and row offsets, about ``size`` bytes each.
 
     A longer text is a slice of its own.
     """
@@ -33,7 +35,7 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
         at = 0
         while at < len(texts):
-            to = max(at + 1, int(np.searchsorted(ends, ends[at] + CHUNK_BYTES, "right")) - 1)
+            to = max(at + 1, int(np.searchsorted(ends, ends[at] + size, "right")) - 1)
             yield batch.slice(at, to - at), data[ends[at] : ends[to]], ends[at : to + 1] - ends[at]
             at = to
 

@@ -9,11 +9,15 @@ their sampled position:
 
 1. A bucket is sorted by the ranks (hashes) of the stretches around its positions. Whole stretches
    that occur earlier are settled there; this resolves long ties without comparing their bytes.
-2. Only where a bucket holds different stretches are their suffixes ranked one by one.
+2. Only where a bucket holds different stretches are they cut into pieces of up to ``PIECE`` suffixes, at
+   the same distances from the sampled position. Pieces fall into buckets by the bytes that all their
+   suffixes share, so one whose bytes occur nowhere else is done with.
+3. Only where such a bucket holds different pieces are their suffixes ranked one by one.
 
 Buckets are sorted by Spark, on disk if need be, and read as a stream with a few rows of state, so
 memory does not depend on how often a passage repeats. Texts are UTF-8 bytes; null counts as empty.
 Rows without an id are neither compared nor changed. Rows that share an id count as one document.
+Extra columns pass through, except that ``_spans`` is reserved.
 """
 
 from __future__ import annotations
@@ -31,12 +35,24 @@ from sheaf.session import ensure_checkpoint_dir
 
 LENGTH = 100
 SAMPLE = 32  # bytes looked at to choose and name a sampled position
+PIECE = 8
+CHUNK = 1_000_000  # bytes hashed at once; arrays of about 60 times this size are held
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 
+# A run of suffixes is one number, ordered by its start: the start, how far from there its sampled position
+# is, and how many suffixes it has. The last two are at most LENGTH.
+def _packed(start: np.ndarray, ahead: np.ndarray, n: np.ndarray) -> np.ndarray:
+    return start << 16 | ahead << 8 | n
+
+
+def _unpacked(run: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return run >> 16, run >> 8 & 0xFF, run & 0xFF
+
+
 class _Hashes:
     """Hashes of any stretch of the data, from one running sum."""
 
@@ -61,7 +77,7 @@ class _Hashes:
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of suffixes that share a sampled position: its name, the run's rank, and where it starts."""
-    for part, data, offsets in chunks(batches):
+    for part, data, offsets in chunks(batches, size=CHUNK):
         if len(data) < LENGTH:
             continue
         hashes = _Hashes(data)
@@ -88,8 +104,7 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "bucket": names[sampled[starts]].view(np.int64),
                 "rank": hashes.at(starts, starts + counts + LENGTH - 1).view(np.int64),
                 "id": part.column("id").take(pa.array(inside)),
-                "start": starts - offsets[inside],
-                "n": counts,
+                "run": _packed(starts - offsets[inside], sampled[starts] - starts, counts),
             }
         )
 
@@ -97,9 +112,9 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sorted_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows sorted by bucket, rank and position: later equals, and firsts among different ranks.
 
-    ``open`` is false for suffixes that occur earlier, true for those still to be ranked alone.
+    ``open`` is false for suffixes that occur earlier, true for those still to be ranked in smaller pieces.
     """
-    names = ["bucket", "rank", "id", "start", "n"]
+    names = ["bucket", "rank", "id", "run"]
     last = None  # the row before
     waiting = None  # the first row of a bucket that has had one rank so far
     for batch in batches:
@@ -125,51 +140,66 @@ def _sorted_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         waiting = None if not len(opens) or opens[-1] else firsts[:, -1]
         later = rows[:, same_rank & ~repeated]
         out = np.column_stack([later[2:], firsts[2:, opens]])
-        yield pa.RecordBatch.from_pydict(
-            {"id": out[0], "start": out[1], "n": out[2], "open": np.arange(out.shape[1]) >= later.shape[1]}
-        )
-
-
-def _single_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every open suffix with the rank of its ``LENGTH`` bytes."""
-    for part, data, offsets in chunks(batches):
-        hashes = _Hashes(data)
-        for k, (doc, runs) in enumerate(zip(part.column("id").to_pylist(), part.column("runs"), strict=True)):
-            first, n = (runs.values.field(c).to_numpy() for c in ("start", "n"))
-            n = n.astype(np.int64)
-            starts = np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())
-            at = np.unique(starts) + offsets[k]
-            at = at[at + LENGTH <= offsets[k + 1]]
-            ranks = hashes.at(at, at + LENGTH).view(np.int64)
+        yield pa.RecordBatch.from_pydict({"id": out[0], "run": out[1], "open": np.arange(out.shape[1]) >= later.shape[1]})
+
+
+def _pieces(size: int):
+    """A function that cuts open runs into pieces of up to ``size`` suffixes, with their buckets and ranks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, data, offsets in chunks(batches, size=CHUNK):
+            hashes = _Hashes(data)
+            open_runs = part.column("runs")
+            row = np.repeat(np.arange(len(part)), open_runs.value_lengths().to_numpy())
+            start, ahead, n = _unpacked(open_runs.flatten().to_numpy())
+            # Suffixes at the same distance from the sampled position are in pieces of the same number.
+            last = (ahead - n + 1) // size
+            count = ahead // size - last + 1
+            of = np.repeat(np.arange(len(n)), count)
+            number = last[of] + np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count)
+            sampled = (start + ahead)[of]
+            first = np.maximum(start[of], sampled - number * size - size + 1)
+            end = np.minimum((start + n)[of], sampled - number * size + 1)
+            shared = sampled - number * size + offsets[row[of]]
+            at = first + offsets[row[of]]
+            upto = at + (end - first) + LENGTH - 1
+            # Single suffixes are told apart by two hashes, as nothing else does.
+            rank = hashes.at(at, upto) if size > 1 else hashes.at(at, at + LENGTH // 2)
             yield pa.RecordBatch.from_pydict(
-                {"rank": ranks, "id": np.full(len(at), doc), "start": at - offsets[k]}
+                {
+                    "bucket": hashes.at(shared, shared + LENGTH - size + 1).view(np.int64),
+                    "rank": rank.view(np.int64),
+                    "id": part.column("id").take(pa.array(row[of])),
+                    "run": _packed(first, sampled - first, end - first),
+                }
             )
 
+    return run
+
 
-def _ranked(rows: DataFrame, bucket: str = "bucket", n: str = "n") -> DataFrame:
-    order = dict.fromkeys([bucket, "rank", "id", "start"])
-    names = [F.col(bucket).alias("bucket"), "rank", "id", "start", F.expr(n).cast("long").alias("n")]
-    return rows.repartition(bucket).sortWithinPartitions(*order).select(*names).mapInArrow(
-        _sorted_buckets, "id long, start long, n long, open boolean"
-    )
+def _ranked(rows: DataFrame) -> DataFrame:
+    ordered = rows.repartition("bucket").sortWithinPartitions("bucket", "rank", "id", "run")
+    return ordered.mapInArrow(_sorted_buckets, "id long, run long, open boolean")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``id, spans`` for documents ``id, text``: runs of suffixes ``start, n`` that occur earlier."""
+    """``id, _spans`` for documents ``id, text``: runs of suffixes that occur earlier."""
     ensure_checkpoint_dir(docs.sparkSession)
-    settled = _ranked(docs.mapInArrow(_stretches, "bucket long, rank long, id long, start long, n long")).checkpoint()
-    runs = settled.where("open").groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
-    suffixes = docs.join(runs, "id").select("id", "text", "runs").mapInArrow(_single_suffixes, "rank long, id long, start long")
-    single = _ranked(suffixes, bucket="rank", n="1")
-    found = settled.where("not open").unionByName(single)
-    return found.groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
+    columns = "bucket long, rank long, id long, run long"
+    ranked = _ranked(docs.mapInArrow(_stretches, columns)).checkpoint()
+    found = ranked.where("not open")
+    for size in (PIECE, 1):
+        runs = ranked.where("open").groupBy("id").agg(F.collect_set("run").alias("runs"))
+        ranked = _ranked(docs.join(runs, "id").select("id", "text", "runs").mapInArrow(_pieces(size), columns))
+        found = found.unionByName(ranked.where("not open"))
+    return found.groupBy("id").agg(F.collect_list("run").alias("_spans"))
 
 
-def _kept(data: np.ndarray, spans: pa.StructScalar | None) -> np.ndarray:
+def _kept(data: np.ndarray, spans: pa.ListScalar) -> np.ndarray:
     """True for the bytes that stay."""
-    if spans is None or not spans.is_valid:
+    if not spans.is_valid:
         return np.ones(len(data), bool)
-    start, n = (spans.values.field(c).to_numpy() for c in ("start", "n"))
+    start, _, n = _unpacked(spans.values.to_numpy())
     edges = np.zeros(len(data) + 1, np.int64)
     np.add.at(edges, np.minimum(start, len(data)), 1)
     np.add.at(edges, np.minimum(start + n + LENGTH - 1, len(data)), -1)
@@ -179,7 +209,7 @@ def _kept(data: np.ndarray, spans: pa.StructScalar | None) -> np.ndarray:
 def _report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part, data, offsets in chunks(batches):
         rows = []
-        for k, spans in enumerate(part.column("spans")):
+        for k, spans in enumerate(part.column("_spans")):
             own = data[offsets[k] : offsets[k + 1]]
             stays = _kept(own, spans)
             runs = np.count_nonzero(~stays[1:] & stays[:-1]) + (len(own) > 0 and not stays[0])
@@ -195,19 +225,19 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part, data, offsets in chunks(batches):
         texts = [
             data[a:b][_kept(data[a:b], spans)].tobytes().decode("utf-8", "ignore")
-            for a, b, spans in zip(offsets[:-1], offsets[1:], part.column("spans"), strict=True)
+            for a, b, spans in zip(offsets[:-1], offsets[1:], part.column("_spans"), strict=True)
         ]
         at = part.schema.get_field_index("text")
-        yield part.set_column(at, part.schema.field(at), pa.array(texts, part.schema.field(at).type)).drop_columns(["spans"])
+        yield part.set_column(at, part.schema.field(at), pa.array(texts, part.schema.field(at).type)).drop_columns(["_spans"])
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without repeated passages; those of which nothing is left are dropped."""
     plain = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     spans = repeated_spans(plain)
-    touched = docs.join(spans.withColumnRenamed("id", id_col), id_col, "left").select(*docs.columns, "spans")
+    touched = docs.join(spans.withColumnRenamed("id", id_col), id_col, "left").select(*docs.columns, "_spans")
     whole = touched.withColumnRenamed(text_col, "text") if text_col != "text" else touched
-    cut = whole.mapInArrow(_cut, whole.drop("spans").schema).where("trim(text) != ''")
+    cut = whole.mapInArrow(_cut, whole.drop("_spans").schema).where("trim(text) != ''")
     return cut.withColumnRenamed("text", text_col) if text_col != "text" else cut
 
 
@@ -216,6 +246,6 @@ def repeated_passage_report(docs: DataFrame) -> DataFrame:
     read = docs.select(F.col("doc_id").alias("id"), "text")
     # Texts are joined by id twice, here and for single suffixes; with equal filters they are shuffled once.
     known = read.where("id is not null")
-    found = known.join(repeated_spans(known), "id", "left").select("id", "text", "spans")
+    found = known.join(repeated_spans(known), "id", "left").select("id", "text", "_spans")
     found = found.unionByName(read.where("id is null"), allowMissingColumns=True)
     return found.mapInArrow(_report, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
