@@ -5,7 +5,8 @@ predicts every byte, those of unseen words included, from the longest suffix of
 that is a state; suffixes cross word borders, so word order counts. States are contexts of up to
 ``DEPTH`` bytes that occur at least ``LEAST_COUNT`` times in training and whose next-byte distribution
 diverges from that of the longest shorter state. Each distribution is smoothed with the one of that
-state, down to a uniform one, so every text has a probability.
+state, down to a uniform one, so every text has a probability. The more different bytes have followed a
+context, the likelier is a new one, and the more the shorter state weighs.
 
 A window is a byte with the ``DEPTH`` before it. Each distinct window's probability is worked out
 once. All contexts that end in the same ``SHORT`` + 1 bytes are in one partition, so the tree is
@@ -31,10 +32,11 @@ from sheaf.session import ensure_checkpoint_dir
 
 DEPTH = 6
 SHORT = 2  # contexts up to this length are few enough to be known everywhere
-LEAST_COUNT = 4
-DIVERGENCE = 8.0  # nats that a context must save over its shorter one, all occurrences together
-PRIOR = 4.0  # weight of the shorter context in a smoothed distribution
-FREQUENT_WINDOWS, FREQUENT_WORDS = 1_000_000, 200_000  # at most so many are sent everywhere
+LEAST_COUNT = 2
+DIVERGENCE = 1.0  # nats that a context must save over its shorter one, all occurrences together
+PRIOR = 4.0  # weight of the shorter context in a smoothed distribution, for each different byte that follows the longer one
+FREQUENT_WINDOWS, FREQUENT_WORDS = 3_000_000, 200_000  # at most so many are sent everywhere
+SCORED_BYTES = 1_000_000  # bytes of text scored at once, which take about 180 times their size
 GROUP = 200_000  # windows whose contexts are worked out together, about
 ALPHA = 0.1  # added to counts in the base score
 
@@ -97,9 +99,10 @@ def refine(p: np.ndarray, found: np.ndarray, n: np.ndarray, lengths: range) -> n
     """
     for length in lengths:
         _, state = np.unique(found & np.uint64((1 << 8 * length) - 1), return_inverse=True)
-        _, branch = np.unique(found & np.uint64(_NEXT | (1 << 8 * length) - 1), return_inverse=True)
-        total = np.bincount(state, n)[state]
-        longer = (np.bincount(branch, n)[branch] + PRIOR * p) / (total + PRIOR)
+        _, first, branch = np.unique(found & np.uint64(_NEXT | (1 << 8 * length) - 1), return_index=True, return_inverse=True)
+        total, follows = np.bincount(state, n)[state], np.bincount(branch, n)
+        weight = PRIOR * np.maximum(1, np.bincount(state[first], follows > 0))[state]
+        longer = (follows[branch] + weight * p) / (total + weight)
         saved = np.bincount(state, n * np.log(longer / p))[state]
         p = np.where((total >= LEAST_COUNT) & (saved >= DIVERGENCE), longer, p)
     return p
@@ -140,7 +143,7 @@ def _text_scorer(by_word: list[np.ndarray], by_window: list[np.ndarray]):
     """Sums over frequent symbols for each text, and one row for each of its other distinct symbols."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, offsets in chunks(batches):
+        for part, data, offsets in chunks(batches, size=SCORED_BYTES):
             n, sums, rare = len(part), [], []
             both = _symbols(data, offsets)
             for (own, row), (hashes, *values) in zip(both, (by_word, by_window), strict=True):
@@ -155,18 +158,18 @@ def _text_scorer(by_word: list[np.ndarray], by_window: list[np.ndarray]):
                 pairs, times = np.unique((row[other] << 32) | number[other], return_counts=True)
                 rare.append((pairs >> 32, keys[pairs & 0xFFFFFFFF], times))
             rows, symbols, times = (np.concatenate(x) for x in zip(*rare, strict=True))
-            # Sums take a random key, which spreads them over the join's partitions; ``times`` 0 marks them.
+            # Sums take a random key, which spreads them over the join's partitions.
             key = np.append(mix(offsets[:-1].astype(np.uint64) + np.uint64(len(data))), symbols)
-            pad = np.zeros(len(times))
+            own = pa.StructArray.from_arrays(
+                [pa.array(x) for x in (np.bincount(both[0][1], minlength=n), sums[0].astype(np.int64), sums[1], sums[2])],
+                ["n_tokens", "n_known", "base", "log"],
+            )
             yield pa.RecordBatch.from_pydict(
                 {
                     "id": pa.concat_arrays([part.column("id"), part.column("id").take(pa.array(rows))]),
                     "hash": key.view(np.int64),
-                    "times": np.append(np.zeros(n, np.int64), times),
-                    "n_tokens": np.append(np.bincount(both[0][1], minlength=n), pad).astype(np.int64),
-                    "n_known": np.append(sums[0], pad).astype(np.int64),
-                    "base": np.append(sums[1], pad),
-                    "log": np.append(sums[2], pad),
+                    "times": np.append(np.zeros(n, np.int64), times).astype(np.int32),
+                    "sums": pa.concat_arrays([own, pa.nulls(len(rows), own.type)]),
                 }
             )
 
@@ -187,19 +190,18 @@ def score_texts(docs: DataFrame) -> DataFrame:
     by_window = window_scores(table.where("hash >= 0")).select("hash", level, F.col("log").cast("float").alias("word_log")).checkpoint()
     often, words_here = _frequent(by_word, FREQUENT_WORDS, "known", "word_base")
     common, windows_here = _frequent(by_window, FREQUENT_WINDOWS, "word_log")
-    parts = docs.mapInArrow(
-        _text_scorer(words_here, windows_here), "id long, hash long, times long, n_tokens long, n_known long, base double, log double"
-    )
+    sums = "struct<n_tokens: long, n_known: long, base: double, log: double>"
+    parts = docs.mapInArrow(_text_scorer(words_here, windows_here), f"id long, hash long, times int, sums {sums}")
     rare = by_word.where(~often).select("hash", "known", "word_base", F.lit(0.0).cast("float").alias("word_log")).unionByName(
         by_window.where(~common).select("hash", F.lit(0).alias("known"), F.lit(0.0).alias("word_base"), "word_log")
     )
     joined = parts.join(rare, "hash", "left")
 
     def both(own: str, symbol: str) -> object:
-        return F.sum(F.col(own) + F.when(F.col("times") > 0, F.col("times") * F.col(symbol)).otherwise(0))
+        return F.sum(F.coalesce(F.col(f"sums.{own}"), F.col("times") * F.col(symbol)))
 
     return joined.groupBy("id").agg(
-        F.sum("n_tokens").alias("n_tokens"),
+        F.sum("sums.n_tokens").alias("n_tokens"),
         both("n_known", "known").alias("n_known"),
         both("base", "word_base").alias("base_score"),
         both("log", "word_log").alias("score"),
