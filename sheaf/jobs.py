@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheaf.plans import clustering, cytometry, delivery, movies
+from sheaf.plans import clustering, cytometry, delivery, movies, recommendations
 from sheaf.session import scratch_path
 from sheaf.sources import tables as t
-from sheaf.streaming import incremental, ingest, rollups
+from sheaf.sources.reports import write_table
+from sheaf.streaming import incremental, ingest, rollups, sessions
 from sheaf.streaming import kmeans as stream_kmeans
 from sheaf.streaming.sources import table_stream
 
@@ -509,3 +510,37 @@ def researcher_cluster_shares(spark: SparkSession, folder: str) -> DataFrame:
 def population_shift_by_strain(spark: SparkSession, folder: str) -> DataFrame:
     """Per tissue, strain and cluster: the mean share over samples, and its shift from the wild type's."""
     return clustering.population_shift_by_strain(t.experiments(spark, folder), t.measurements(spark, folder))
+
+
+def recommend_movies_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    """For every rater, the ten unrated movies with the highest predicted ratings."""
+    return recommendations.recommend_movies_per_user(t.movies(spark, folder), t.ratings(spark, folder))
+
+
+def recommendation_error(spark: SparkSession, folder: str) -> DataFrame:
+    """The held-out error of predicted ratings beside that of predicting the mean."""
+    return recommendations.recommendation_error(spark, t.movies(spark, folder), t.ratings(spark, folder))
+
+
+def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """For each movie, the ten others that the same users judge most alike."""
+    return recommendations.similar_movies(t.movies(spark, folder), t.ratings(spark, folder))
+
+
+def instrument_aligned_markers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every point's markers without its instrument's offset, written as a table and read back."""
+    path = scratch_path(spark, "aligned-markers")
+    write_table(clustering.instrument_aligned_markers(t.experiments(spark, folder), t.measurements(spark, folder)), path)
+    return spark.read.parquet(path)
+
+
+def rating_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rater's spells of rating without a pause of more than 24 hours."""
+    return sessions.sessions(sessions.by_period(t.ratings(spark, folder)))
+
+
+def streaming_rating_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """The same sessions kept current over a ratings stream, whatever the order of its rows."""
+    root = scratch_path(spark, "stream-sessions")
+    sessions.keep_sessions(table_stream(spark, folder, "ratings"), f"{root}/table", f"{root}/checkpoint")
+    return sessions.current_sessions(spark, f"{root}/table")

@@ -22,7 +22,7 @@ The per-group cut table is checkpointed to the shared checkpoint folder, which c
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,9 +70,12 @@ def lowest_fraction_cuts(
     band: float = 0.002,
     max_band_rows: int = 2_000_000,
     max_rounds: int = 4,
+    keep: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Per group: ``n``, ``keep`` and, when ``keep > 0``, the cut key and how many of its copies stay.
 
+    ``keep`` gives the number of rows to keep of ``n``, about ``n * fraction``; by default it is rounded down.
+
     Columns: ``by...``, ``n``, ``keep``, ``cut`` (struct of the ``order`` columns of the row at
     position ``keep``), ``take`` (rows equal to ``cut`` that are kept). ``order`` columns must
     be non-null and not NaN.
@@ -82,17 +85,23 @@ def lowest_fraction_cuts(
     # The cut is found in three passes over the same few columns; they are cached for those
     # passes only. The cut table is checkpointed, so the cache is released before returning.
     with persisted(df.select(*by, *order)) as slim:
-        return _cuts(slim, by, order, fraction, accuracy, band, max_band_rows, max_rounds)
+        return _cuts(slim, by, order, fraction, keep or (lambda n: _keep_count(n, fraction)), accuracy, band, max_band_rows, max_rounds)
+
 
+def medians(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """``by...``, ``median``: of each group's n values the one at rank ceil(n / 2), without sorting a group in one task."""
+    cuts = lowest_fraction_cuts(df, by, [value], 0.5, keep=lambda n: F.floor((n + 1) / 2).cast("long"))
+    return cuts.select(*by, F.col("cut")[value].alias("median"))
 
-def _cuts(slim: DataFrame, by: list[str], order: list[str], fraction: float, accuracy: int, band: float,
-          max_band_rows: int, max_rounds: int) -> DataFrame:
+
+def _cuts(slim: DataFrame, by: list[str], order: list[str], fraction: float, keep: Callable[[Column], Column],
+          accuracy: int, band: float, max_band_rows: int, max_rounds: int) -> DataFrame:
     value = order[0]
     lo_p, hi_p = max(0.0, fraction - band), min(1.0, fraction + band)
     sizes = (
         slim.groupBy(*by)
         .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(value, [lo_p, hi_p], accuracy).alias("q"))
-        .withColumn("keep", _keep_count(F.col("n"), fraction))
+        .withColumn("keep", keep(F.col("n")))
         .checkpoint(eager=True)
     )
     # Every per-group table below has at most one row per group, so one count bounds them all.
@@ -227,11 +236,14 @@ def split_lowest_fraction(
                      rows=cuts.count())
     key = F.struct(*[F.col(c) for c in order])
     cut = F.col("cut")
-    clear = j.where(cut.isNull() | (key != cut)).select(*cols, (cut.isNotNull() & (key < cut)).alias(flag))
-
-    tied = j.where(cut.isNotNull() & (key == cut)).select(
-        *cols, "take", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_pos")
-    ).checkpoint()  # stored, as both uses below must see the same partitions
+    # Every row is compared with its cut once and stored: what follows doesn't read the input again, and all
+    # uses of tied rows see the same partitions. ``_below`` is null for those.
+    compared = j.select(
+        *cols, "take", F.when(cut.isNull(), False).when(key != cut, key < cut).alias("_below"),
+        F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_pos"),
+    ).checkpoint()
+    clear = compared.where("_below is not null").select(*cols, F.col("_below").alias(flag))
+    tied = compared.where("_below is null")
     per_part = tied.groupBy(*by, "_pid").agg(F.count(F.lit(1)).alias("_c"))
     before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     quota = per_part.select(*by, "_pid", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_before"))

@@ -20,7 +20,7 @@ from sheaf.functions.text import strip_ws
 from sheaf.operators import kmeans as km
 from sheaf.operators.caching import persisted, spread
 from sheaf.operators.joins import join_bounded
-from sheaf.operators.trim import lowest_fraction_cuts, split_lowest_fraction
+from sheaf.operators.trim import lowest_fraction_cuts, medians, split_lowest_fraction
 from sheaf.plans.cytometry import sample_researchers, valid_measurements
 from sheaf.schemas import MARKERS
 from sheaf.session import ensure_checkpoint_dir
@@ -352,3 +352,32 @@ def lowest_fraction_per_group(measurements: DataFrame, fraction: float = KEEP_FR
     """Exactly the lowest floor(0.9 n) valid measurements of each sample by Ly6C."""
     rows = valid_measurements(measurements).where(all_finite(["ly6c"])).select("sample_id", "ly6c")
     return split_lowest_fraction(rows, ["sample_id"], ["ly6c"], fraction).where("kept").select("sample_id", "ly6c")
+
+
+# Markers measured on several instruments
+
+
+def instrument_aligned_markers(experiments: DataFrame, measurements: DataFrame) -> DataFrame:
+    """Every point with its sample's instrument, and its markers without that instrument's offset.
+
+    An offset is the difference between the median of the instrument's points and that of all points. Points
+    whose sample has no known instrument have ``''`` and keep their values; a sample registered
+    with several has the first by code point.
+    """
+    registered = experiments.groupBy(strip_ws("sample_id").alias("sample_id")).agg(F.min(strip_ws("c07")).alias("instrument"))
+    points = join_bounded(clustering_points(measurements), registered, "sample_id", "left").select(
+        "sample_id", F.coalesce("instrument", F.lit("")).alias("instrument"), *MARKERS
+    )
+    # Each value counts for its instrument, marked by '=', and for all.
+    groups = F.when(F.col("instrument") == "", F.array(F.lit("all"))).otherwise(F.array(F.lit("all"), F.concat(F.lit("="), "instrument")))
+    values = F.array(*[F.struct(F.lit(m).alias("marker"), F.col(m).alias("value")) for m in MARKERS])
+    long = points.select(F.explode(groups).alias("part"), *MARKERS).select("part", F.inline(values))
+    found = medians(long, ["part", "marker"], "value")
+    overall = found.where("part = 'all'").select("marker", F.col("median").alias("overall"))
+    offsets = (
+        found.where("part != 'all'").join(overall, "marker")
+        .groupBy(F.expr("substring(part, 2)").alias("instrument"))
+        .agg(*[F.max(F.when(F.col("marker") == m, F.col("median") - F.col("overall"))).alias(f"{m}_offset") for m in MARKERS])
+    )
+    aligned = [(F.col(m) - F.coalesce(f"{m}_offset", F.lit(0.0))).alias(m) for m in MARKERS]
+    return join_bounded(points, offsets, "instrument", "left").select("sample_id", "instrument", *aligned)

@@ -49,3 +49,9 @@ def test_results_do_not_depend_on_partitioning(spark):
             spark.conf.unset("spark.sql.files.maxPartitionBytes")
     for n in names:
         assert_rows_equal(results["1"][n], results["13"][n])
+
+
+def test_trim_does_not_read_its_input_again(spark):
+    """Once the cuts are known, rows are compared with them in one pass whose result is stored."""
+    plan = jobs.cluster_inliers(spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().sparkPlan().toString()
+    assert "FileScan" not in plan
