@@ -1,36 +1,45 @@
 """Main text of web pages by deducing each host's template.
 
-Pages of one host come from one template. Elements that belong to it occur the same number of
-times on the same pages, so element paths are grouped by their occurrence vector over the host's
-pages. Classes that occur once on most pages are valid; they nest into the template, and the
-deepest of their containers that still holds most of the text is the slot to extract (an article
-or main element as a whole, with its heading). What is left of
-the template inside it (menus, adverts, forms, comments and so on) is named by its markup.
-
-Vectors are compared by a hash summed over pages, so a host is aggregated before any shuffle and
-may have any number of pages. A page without the host's slot, or of a host with too few pages, uses
-its own ``article``, ``main`` or body. Null and empty pages have no text.
+Pages of one host come from one template. What belongs to it occurs equally often on the same pages,
+so tokens are grouped by their occurrence vector over the host's pages. Tokens are elements, by path,
+class, id and role, and the contents that they have. An element and a content in one class always
+come together: that element is part of the template, like a notice that stands on every page. An element
+whose content changes is a slot. Classes nest as elements do: a page's own text is what no
+element of the template holds. A class must be on most pages of its host.
+
+Menus, adverts, comments and the like whose text differs from page to page are told by their markup. A page
+with an ``article`` or ``main`` element has its text there. A form that holds more than half of a
+page's text is taken for its frame.
+
+Vectors are hashes combined over pages, so a host may have any number of them. Equal pages count
+once. A host with fewer than ``MIN_PAGES`` different pages has no template to deduce. Null and empty
+pages have no text. Elements nested deeper than ``MAX_DEPTH`` count as part of those around them.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
-from zlib import crc32
+from hashlib import blake2b
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheaf.llm.url_filter import url_parts
 from sheaf.operators.joins import join_bounded
+from sheaf.session import ensure_checkpoint_dir
 
 MIN_PAGES = 3
-MIN_PAGE_SHARE = 0.5  # of the host's pages that a template element must be on
-MIN_TEXT_SHARE = 0.6  # of the host's text that the slot must hold
+MIN_PAGE_SHARE = 0.8  # of the host's pages that a valid class must be on
+MAX_DEPTH = 200
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+# A tag ends at its first ``>`` outside quotes, and a ``<`` outside quotes starts another, so that tags
+# which never close are read once.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^<>]*>|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 # Elements whose content is text up to their end tag.
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe"}
@@ -39,36 +48,46 @@ INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark",
     "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
-CONTAINERS = ("html", "body", "main", "article", "section", "div", "td", "center")
-ASIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "svg", "canvas", "object", "head"}
+ASIDE = {"nav", "footer", "aside", "button", "select", "dialog", "menu", "svg", "canvas", "object", "head"}
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|sidebar|footer|comments?|respond|cookies?|consent"
     r"|notices?|alert|share|social|related|newsletter|subscribe|popup|modal|breadcrumbs?|search)(?:$|[\s_-])",
     re.I,
 )
+PAGE_PARTS = {"html", "body", "main", "article", "h1", "h2", "h3", "h4", "h5", "h6"}  # never template by themselves
 SPACE = re.compile(r"\s+")
 
 
-def parse(page: str | None) -> tuple[list[tuple[str, str]], dict[str, int]]:
-    """Text blocks outside menus and the like, each with its elements' path, and how often each path occurs."""
+class Block(NamedTuple):
+    """A piece of text, its elements' path, and the marked elements and forms around it, by where they begin."""
+
+    path: str
+    text: str
+    around: tuple[int, ...]
+
+
+def parse(page: str | None) -> tuple[list[Block], dict[str, int], dict[int, str]]:
+    """Text blocks outside menus and the like, how often each path occurs, and the names of marked elements."""
     page = page or ""
-    blocks: list[tuple[str, str]] = []
+    blocks: list[Block] = []
     seen: dict[str, int] = {}
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, aside
+    marked: dict[int, str] = {}
+    forms: set[int] = set()
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]  # tag, path, aside, around
     text: list[str] = []
-    where = ""
+    where, around = "", ()
 
     def flush() -> None:
         joined = SPACE.sub(" ", html.unescape("".join(text))).strip()
         if joined:
-            blocks.append((where, joined))
+            blocks.append(Block(where, joined, around))
         text.clear()
 
     def put(piece: str) -> None:
-        nonlocal where
+        nonlocal where, around
         if piece and not stack[-1][2]:
             if not text:
-                where = stack[-1][1]
+                where, around = stack[-1][1], stack[-1][3]
             text.append(piece)
 
     at = 0
@@ -91,7 +110,7 @@ def parse(page: str | None) -> tuple[list[tuple[str, str]], dict[str, int]]:
             end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
-        if tag in VOID:
+        if tag in VOID or len(stack) >= MAX_DEPTH:
             continue
         if tag not in INLINE:  # a new block ends an open paragraph, and a new item the one before
             k = len(stack) - 1
@@ -104,68 +123,85 @@ def parse(page: str | None) -> tuple[list[tuple[str, str]], dict[str, int]]:
         path = f"{inside[1]}/{tag}"
         banner = tag == "header" and not re.search("/(article|main)(/|$)", inside[1])
         aside = inside[2] or tag in ASIDE or banner or (tag not in ("html", "body", "article", "main") and bool(ASIDE_NAMES.search(names)))
-        stack.append((tag, path, aside))
+        own = inside[3]
+        if tag == "form":
+            forms.add(at)
+            own += (at,)
+        elif names and tag not in INLINE and tag not in PAGE_PARTS:
+            marked[at] = f"{path} {names}"
+            own += (at,)
+        stack.append((tag, path, aside, own))
         if tag not in INLINE:
             seen[path] = seen.get(path, 0) + 1
     put(page[at:])
     flush()
-    return blocks, seen
+    size = dict.fromkeys(forms, 0)
+    for block in blocks:
+        for k in forms.intersection(block.around):
+            size[k] += len(block.text)
+    fields = {k for k, n in size.items() if 2 * n <= sum(len(b.text) for b in blocks)} if forms else set()
+    return [b for b in blocks if fields.isdisjoint(b.around)], seen, marked
+
 
+def _name(*parts: str) -> int:
+    return int.from_bytes(blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
-def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page and element path: how often it occurs and how much text it holds."""
+
+def contents(blocks: list[Block], marked: dict[int, str]) -> dict[int, int]:
+    """For each marked element with text, a name for it together with all its text."""
+    texts: dict[int, list[str]] = {}
+    for block in blocks:
+        for k in block.around:
+            if k in marked:
+                texts.setdefault(k, []).append(block.text)
+    return {k: _name(marked[k], *own) for k, own in texts.items()}
+
+
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each page, its marked elements and their contents with how often they occur."""
     for batch in batches:
         rows = []
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
-            blocks, seen = parse(page.as_py())
-            held = dict.fromkeys(seen, 0)
-            for path, text in blocks:
-                while path:
-                    if path in held:
-                        held[path] += len(text)
-                    path = path.rpartition("/")[0]
-            mark = crc32((page.as_py() or "").encode())
-            rows += [(host, path, n, held[path], mark * n) for path, n in seen.items()]
+            blocks, _, marked = parse(page.as_py())
+            own = _name(page.as_py() or "")
+            held = Counter((_name(marked[k]), name) for k, name in contents(blocks, marked).items())
+            elements = Counter(map(_name, marked.values()))
+            # A token without a name is on every page.
+            rows += [(host, own, None, None, 1), *((host, own, e, None, n) for e, n in elements.items())]
+            rows += [(host, own, e, c, n) for (e, c), n in held.items()]
         columns = list(zip(*rows, strict=True)) or [[]] * 5
-        types = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
+        types = [pa.string(), *[pa.int64()] * 4]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["host", "path", "n", "length", "mark"]
+            [pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["host", "page", "element", "content", "n"]
         )
 
 
-def host_slots(pages: DataFrame) -> DataFrame:
-    """``host, slot`` for pages ``host, html``: the path that holds the host's main text."""
-    elements = pages.mapInArrow(_elements, "host string, path string, n long, length long, mark long")
-    paths = elements.groupBy("host", "path").agg(
-        F.count("*").alias("pages"), F.sum("n").alias("n"), F.sum("length").alias("length"), F.sum("mark").alias("vector")
-    )
-    host = Window.partitionBy("host")
-    alike = Window.partitionBy("host", "vector", "pages")  # one class: the same occurrence vector
-    deepest = Window.partitionBy("host").orderBy(F.desc(F.regexp_count("path", F.lit("/"))), F.desc("length"), "path")
-    return (
-        paths.withColumns({"all_pages": F.max("pages").over(host), "all_length": F.max("length").over(host)})
-        .withColumn("members", F.count("*").over(alike))
-        .where((F.col("n") == F.col("pages")) & (F.col("pages") >= MIN_PAGES) & (F.col("members") > 1))
-        .where(F.substring_index("path", "/", -1).isin(*CONTAINERS))
-        .where(F.col("pages") >= MIN_PAGE_SHARE * F.col("all_pages"))
-        .where(F.col("length") >= MIN_TEXT_SHARE * F.col("all_length"))
-        .withColumn("place", F.row_number().over(deepest))
-        .where("place = 1")
-        .select("host", F.regexp_extract("path", "^(.*?/(?:article|main)(?=/|$)|.*)", 1).alias("slot"))
+def host_templates(pages: DataFrame) -> DataFrame:
+    """``host, template`` for pages ``host, html``: the contents, by name, that belong to the host's template."""
+    found = pages.mapInArrow(_tokens, "host string, page long, element long, content long, n long").distinct()
+    vectors = found.groupBy("host", "element", "content").agg(
+        F.count("*").alias("pages"), F.expr("bit_xor(xxhash64(page, n))").alias("vector")
     )
+    several = vectors.where(F.col("pages") >= MIN_PAGES).checkpoint()
+    sizes = several.where("element is null").select("host", F.col("pages").alias("all_pages"))
+    common = several.join(sizes, "host").where(F.col("pages") >= MIN_PAGE_SHARE * F.col("all_pages"))
+    elements = common.where("element is not null and content is null").select("host", "element", "vector")
+    together = common.where("content is not null").join(elements, ["host", "element", "vector"])
+    return together.groupBy("host").agg(F.collect_set("content").alias("template"))
 
 
-def main_text(page: str | None, slot: str | None) -> str:
-    """The page's blocks inside the slot, or else inside its article, main element or body."""
-    blocks, seen = parse(page)
-    if slot is None or slot not in seen:
-        slot = next((p for tag in ("article", "main") for p in seen if p.endswith("/" + tag)), "")
-    return "\n\n".join(text for path, text in blocks if path == slot or path.startswith(slot + "/"))
+def main_text(page: str | None, template: set[int]) -> str:
+    """The page's own blocks, inside its article or main element if it has one."""
+    blocks, seen, marked = parse(page)
+    slot = next((p for tag in ("article", "main") for p in seen if p.endswith("/" + tag)), "")
+    gone = {k for k, name in contents(blocks, marked).items() if name in template} if template else set()
+    inside = [b for b in blocks if b.path == slot or b.path.startswith(slot + "/")]
+    return "\n\n".join(b.text for b in inside if gone.isdisjoint(b.around))
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [main_text(p.as_py(), s.as_py()) for p, s in zip(batch.column("html"), batch.column("slot"), strict=True)]
+        texts = [main_text(p.as_py(), set(t.as_py() or ())) for p, t in zip(batch.column("html"), batch.column("template"), strict=True)]
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"]
         )
@@ -173,8 +209,9 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def extract_pages(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for every page."""
+    ensure_checkpoint_dir(pages.sparkSession)
     hosted = pages.select("page_id", "url", "html", url_parts(F.col("url"))[0].alias("host"))
-    slots = host_slots(hosted.select("host", "html"))
-    return join_bounded(hosted, slots, "host", "left").select("page_id", "url", "html", "slot").mapInArrow(
+    templates = host_templates(hosted.select("host", "html")).checkpoint()
+    return join_bounded(hosted, templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(
         _texts, "page_id long, url string, text string"
     ).withColumn("n_chars", F.char_length("text").cast("long"))
