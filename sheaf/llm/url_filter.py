@@ -3,8 +3,8 @@
 A rule names a host, with all its subdomains, and the start of a path; the longest fitting rule
 wins. The urls that rules decide are also the labelled examples from which the trees learn what
 blocked urls look like: length, depth, digits, character entropy, parameters, and how often urls
-with the same kind of ending are blocked. At most ``SAMPLE`` examples are used, the first in hash
-order; every url is judged.
+with the same kind of ending are blocked, counted over all examples. The trees are fitted on at most
+``SAMPLE`` of them, the first in hash order; every url is judged.
 
 A null url or one without ``://`` has an empty host and path. Without examples of both verdicts,
 urls that no rule fits are allowed. Extra columns pass through, except that names starting with an
@@ -78,19 +78,17 @@ def judge_urls(urls: DataFrame, rules=RULES, url_col: str = "url", sample: int =
     """Every row with ``_host``, ``_path``, ``_rule`` and ``_verdict``."""
     ensure_checkpoint_dir(urls.sparkSession)
     ruled = with_rule(urls, rules, url_col)
-    examples = (
-        with_features(ruled.where("_ruled is not null").select(url_col, "_host", "_path", "_ruled").distinct(), url_col)
-        .withColumn("_label", (F.col("_ruled") == "block").cast("double"))
-        .orderBy(F.xxhash64(url_col))
-        .limit(sample)
-        .checkpoint()
+    labelled = with_features(ruled.where("_ruled is not null").select(url_col, "_host", "_path", "_ruled").distinct(), url_col).withColumn(
+        "_label", (F.col("_ruled") == "block").cast("double")
     )
-    n = {r["_label"]: r["count"] for r in examples.groupBy("_label").count().collect()}
-    if len(n) < 2:
+    by_ending = labelled.groupBy("_ending").agg(F.sum("_label").alias("blocked"), F.count("*").alias("n")).checkpoint()
+    examples = labelled.orderBy(F.xxhash64(url_col)).limit(sample).checkpoint()
+    if examples.select("_label").distinct().count() < 2:
         return ruled.withColumn("_verdict", F.coalesce("_ruled", F.lit("allow")))
-    base = n[1.0] / (n[0.0] + n[1.0])
+    blocked, n = by_ending.agg(F.sum("blocked"), F.sum("n")).first()
+    base = blocked / n
     # The blocked share by ending, drawn towards the overall share where examples are few.
-    endings = examples.groupBy("_ending").agg(((F.sum("_label") + 10 * base) / (F.count("*") + 10)).alias("_ending_rate"))
+    endings = by_ending.select("_ending", ((F.col("blocked") + 10 * base) / (F.col("n") + 10)).alias("_ending_rate"))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="_features")
     trees = GBTClassifier(featuresCol="_features", labelCol="_label", maxIter=TREES, maxDepth=DEPTH, seed=7)
     model = trees.fit(assembler.transform(examples.join(endings, "_ending")))
