@@ -1,8 +1,8 @@
 """Session helpers: recommended settings and the shared scratch folder.
 
 Intermediate tables, stream checkpoints and round-trip outputs go under the folder the cluster
-names in ``spark.checkpoint.dir``, which every executor can reach. Nothing is written to a
-machine-local temporary folder.
+names in ``spark.checkpoint.dir``, which every executor can reach. Only a local-mode session without
+that setting gets a temporary folder of its own machine.
 """
 
 from __future__ import annotations
