@@ -143,21 +143,39 @@ class Automaton:
         return ranges, items
 
 
-def _scan(automaton: Automaton):
+def _without(text: str, spans: list[tuple[int, int]]) -> str:
+    """The text without the given ranges of words."""
+    raw = text.encode("utf-8", "replace")
+    places = [m.span() for m in WORDS.finditer(raw.lower())]
+    kept, at = [], 0
+    for a, b in spans:
+        kept.append(raw[at : places[a][0]])
+        at = places[b - 1][1]
+    return b"".join([*kept, raw[at:]]).decode()
+
+
+def _scan(automaton: Automaton, text_col: str, cut: bool):
+    """Add the automaton's matches to those found before; with ``cut``, take all of them out of the texts."""
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, spans, found = [], [], []
-            for text, old, before in zip(*(batch.column(c) for c in ("_text", "_spans", "_items")), strict=True):
-                words = WORDS.findall(normalised(text.as_py()))
+            counts, spans, found, texts = [], [], [], []
+            for value, old, before in zip(*(batch.column(c) for c in (text_col, "_spans", "_items")), strict=True):
+                text = value.as_py()
+                words = WORDS.findall(normalised(text))
                 ranges, items = automaton.hits(words)
                 counts.append(len(words))
                 spans.append(_merged([(s["a"], s["b"]) for s in old.as_py()] + ranges))
                 found.append(sorted({*before.as_py(), *(str(i) for i in items if i is not None)}))
+                if cut:
+                    texts.append(_without(text, spans[-1]) if spans[-1] else text)
             new = {
                 "_n_words": pa.array(counts, pa.int64()),
                 "_spans": pa.array([[{"a": a, "b": b} for a, b in s] for s in spans], batch.schema.field("_spans").type),
                 "_items": pa.array(found, batch.schema.field("_items").type),
             }
+            if cut:
+                new[text_col] = pa.array(texts, batch.schema.field(text_col).type)
             yield pa.RecordBatch.from_arrays([new.get(n, batch.column(n)) for n in batch.schema.names], schema=batch.schema)
 
     return scan
@@ -174,13 +192,20 @@ def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def find_overlaps(
-    docs: DataFrame, items: DataFrame, text_col: str = "text", item_col: str = "item_id", block_words: int = BLOCK_WORDS
+    docs: DataFrame,
+    items: DataFrame,
+    text_col: str = "text",
+    item_col: str = "item_id",
+    block_words: int = BLOCK_WORDS,
+    cut: bool = False,
 ) -> DataFrame:
-    """The documents with ``_n_words``, ``_spans`` (ranges of hit words) and ``_items`` (matching ids)."""
+    """The documents with ``_n_words``, ``_spans`` (ranges of hit words) and ``_items`` (matching ids).
+
+    With ``cut``, hit words and what stands between them are taken out of the texts.
+    """
     ensure_checkpoint_dir(docs.sparkSession)
     marked = docs.withColumns(
         {
-            "_text": F.col(text_col),
             "_n_words": F.lit(0).cast("long"),
             "_spans": F.expr("cast(array() as array<struct<a: long, b: long>>)"),
             "_items": F.expr("cast(array() as array<string>)"),
@@ -193,29 +218,17 @@ def find_overlaps(
     for block in range(blocks):
         rows = sized.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         automaton = Automaton([(r["item"], WORDS.findall(normalised(r["text"]))) for r in rows])
-        marked = marked.mapInArrow(_scan(automaton), marked.schema)
+        marked = marked.mapInArrow(_scan(automaton, text_col, cut and block == blocks - 1), marked.schema)
         if blocks > 1:
             marked = marked.checkpoint()
-    return marked.drop("_text")
-
-
-def _without(text: str | None, spans: list) -> str | None:
-    """The text without the given ranges of words, for the few documents that have any."""
-    raw = (text or "").encode()
-    places = [m.span() for m in WORDS.finditer(raw.lower())]
-    kept, at = [], 0
-    for a, b in spans:
-        kept.append(raw[at : places[a][0]])
-        at = places[b - 1][1]
-    return b"".join([*kept, raw[at:]]).decode()
+    return marked
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, max_coverage: float = MAX_COVERAGE, text_col: str = "text") -> DataFrame:
     """Documents without their benchmark passages; those mostly made of such passages are dropped."""
-    found = find_overlaps(docs, items, text_col)
+    found = find_overlaps(docs, items, text_col, cut=True)
     hit = F.aggregate("_spans", F.lit(0).cast("long"), lambda n, s: n + s["b"] - s["a"])
-    clean = F.when(F.size("_spans") > 0, F.udf(_without, "string")(text_col, "_spans")).otherwise(F.col(text_col))
-    return found.where(hit <= max_coverage * F.col("_n_words")).withColumn(text_col, clean).select(*docs.columns)
+    return found.where(hit <= max_coverage * F.col("_n_words")).select(*docs.columns)
 
 
 def overlap_report(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -147,7 +147,7 @@ def _taken(marked: DataFrame, slim: DataFrame, weights, share: float, cap: float
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
-    """The mixed corpus: each document as often as the mix takes it, with ``copy`` 1, 2, ..."""
+    """The mixed corpus: each document as often as the mix takes it, with ``copy`` 1, 2, ... in place of any such column."""
     taken = with_copies(docs, **options).where("_copies > 0")
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop(
         "_size", "_source_size", "_target", "_copies"

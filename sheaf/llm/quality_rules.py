@@ -2,10 +2,12 @@
 
 Two histograms of each document are compared with references for its language by Jensen-Shannon
 distance: characters by class (letters, capitals, digits, white space, punctuation, symbols) and
-the language's most common words (plus one bin for all others). The references are measured over
-all documents of the language, so they need no word lists and follow the corpus. A document far
-from its language is shouted, symbol-ridden, tabular or in another language. Short documents and
-languages with little text get no such verdict, because their histograms are noise.
+the language's common words by rank (the first three, the next seven and so on, plus one bin for all
+other words). The references are measured over all documents of the language, so they need no word
+lists and follow the corpus. A document far from its language is shouted, symbol-ridden, tabular or
+in another language. Documents of fewer than ``MIN_DIVERGENCE_WORDS`` words get no such verdict,
+because their histograms are noise. The less text a language has, the more its characters are
+compared with those of all languages, and the further its words may lie from the reference.
 
 Before that come two plain rules: a document needs ``MIN_WORDS`` words, and at most
 ``MAX_REPEATED_SHARE`` percent of its words may lie in five-word windows that occur more than once.
@@ -27,12 +29,14 @@ MIN_WORDS = 10
 WINDOW = 5
 MAX_REPEATED_SHARE = 20  # percent of words
 
-COMMON_WORDS = 12  # words per language that get a bin of their own
+LAST_RANKS = (3, 10, 30, 80, 200)  # a language's common words share a bin up to each of these ranks
+SLOTS = 1024  # of the table that common words are looked up in; of two in one slot the commoner counts
 MIN_DIVERGENCE_WORDS = 30  # shorter documents are not compared with their language
-MIN_REFERENCE_WORDS = 2_000  # nor are documents of a language with less text than this
+SHARED_CHARACTERS = 10_000  # characters that all languages together lend to each one's reference
 # The greatest distance allowed, and what is added for the noise of a document of n words: x / sqrt(n).
 MAX_CHARACTER_DISTANCE, CHARACTER_NOISE = 0.16, 0.9
-MAX_WORD_DISTANCE, WORD_NOISE = 0.36, 0.6
+MAX_WORD_DISTANCE, WORD_NOISE = 0.2, 0.9
+REFERENCE_NOISE = 6.0  # the same for the words of the reference
 
 WHITE_SPACE = r"[ \t-\r]+"
 # Small letters and white space make up most of a text; the other classes are counted in the rest.
@@ -113,39 +117,55 @@ def _repeated_words(df: DataFrame) -> DataFrame:
     return by_hash.withColumn("_n_repeat", F.coalesce(covered, F.lit(0).cast("long"))).drop("_w", "_s")
 
 
+def _slot(word: Column) -> Column:
+    return word.bitwiseAND(F.lit(SLOTS - 1)).cast("int")
+
+
+def _common_words(keyed: DataFrame) -> DataFrame:
+    """Per language: ``_slots``, the table of its common words, ``_bins``, their bins, and ``_counts`` by bin."""
+    # explode_outer, as explode would make the planner test the array's size by splitting twice.
+    words = _word_hashes(keyed).select("_lang", F.explode_outer("_h").alias("word")).where("word is not null")
+    order = Window.partitionBy("_lang").orderBy(F.desc("count"), "word")
+    ranked = words.groupBy("_lang", "word").count().withColumn("rank", F.row_number().over(order))
+    bin_ = sum((F.col("rank") > last).cast("int") for last in LAST_RANKS[:-1])
+    placed = (
+        ranked.where(F.col("rank") <= LAST_RANKS[-1])
+        .groupBy("_lang", _slot(F.col("word")).alias("slot"))
+        .agg(F.min(F.struct("rank", "word", "count", bin_.alias("bin"))).alias("w"))
+    )
+
+    def table(value: str) -> Column:
+        found = F.map_from_entries(F.collect_list(F.struct("slot", f"w.{value}")))
+        return F.transform(F.sequence(F.lit(0), F.lit(SLOTS - 1)), lambda k: found[k])
+
+    counts = [F.sum(F.when(F.col("w.bin") == k, F.col("w.count")).otherwise(0)) for k in range(len(LAST_RANKS))]
+    return placed.groupBy("_lang").agg(table("word").alias("_slots"), table("bin").alias("_bins"), F.array(*counts).alias("_counts"))
+
+
 def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Per language: hashes of its common words, their shares with the rest last, its class shares.
+    """Per language: its common words with their bins, the shares of all bins, its class shares.
 
     Words are counted with partial aggregation before the shuffle, so a language with most of the
     corpus is no hot spot.
     """
     keyed = docs.select(_language(lang_col).alias("_lang"), _text(text_col).alias("_text"))
-    # explode_outer, as explode would make the planner test the array's size by splitting twice.
-    words = _word_hashes(keyed).select("_lang", F.explode_outer("_h").alias("word")).where("word is not null")
-    per_word = words.groupBy("_lang", "word").count()
-    order = Window.partitionBy("_lang").orderBy(F.desc("count"), "word")
-    common = (
-        per_word.withColumn("_rank", F.row_number().over(order))
-        .where(F.col("_rank") <= COMMON_WORDS)
-        .groupBy("_lang")
-        .agg(F.sort_array(F.collect_list(F.struct("_rank", "word", "count"))).alias("_top"))
-    )
-    n_classes = len(CLASSES) + 2
+    sums = [F.sum(F.get("_classes", F.lit(k))).cast("double") for k in range(len(CLASSES) + 2)]
     classes = _class_counts(keyed).groupBy("_lang").agg(
-        F.array(*[F.sum(F.get("_classes", F.lit(k))) for k in range(n_classes)]).alias("_sums"),
-        F.sum(F.char_length("_text")).alias("_length"),
-        F.sum(F.size(_words())).alias("_words"),
-    )
-    counts = F.transform("_top", lambda x: x["count"])
-    return (
-        common.join(classes, "_lang")
-        .where(F.col("_words") >= MIN_REFERENCE_WORDS)
-        .select(
-            "_lang",
-            F.col("_top.word").alias("_common"),
-            _shares(F.concat(counts, F.array(F.col("_words") - _total(counts).cast("long"))), "_words").alias("_word_shares"),
-            _shares(F.col("_sums"), "_length").alias("_class_shares"),
-        )
+        F.array(*sums).alias("_sums"), F.sum(F.char_length("_text")).alias("_length"), F.sum(F.size(_words())).alias("_words")
+    ).checkpoint()
+    every = [F.sum(F.get("_sums", F.lit(k))) for k in range(len(sums))]
+    length, *overall = classes.agg(F.sum("_length"), *every).first()
+    lent = F.array(*[F.lit(SHARED_CHARACTERS * (x or 0.0) / (length or 1)) for x in overall])
+    others = F.col("_words") - _total("_counts").cast("long")
+    return classes.join(_common_words(keyed), "_lang").select(
+        "_lang",
+        "_slots",
+        "_bins",
+        F.col("_words").alias("_reference_words"),
+        _shares(F.concat("_counts", F.array(others)), "_words").alias("_word_shares"),
+        F.transform(
+            F.zip_with("_sums", lent, lambda own, shared: own + shared), lambda x: x / (F.col("_length") + SHARED_CHARACTERS)
+        ).alias("_class_shares"),
     )
 
 
@@ -162,8 +182,7 @@ def jensen_shannon(p: Column, q: Column) -> Column:
 def judge(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Every document with the measured counts, its two distances and the verdict ``_kept``.
 
-    A distance is null where a guard applies: fewer than ``MIN_DIVERGENCE_WORDS`` words, or a
-    language with too little text.
+    Distances are null for fewer than ``MIN_DIVERGENCE_WORDS`` words.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     references = language_references(docs, text_col, lang_col).checkpoint()  # one row per language, read twice
@@ -179,16 +198,13 @@ def judge(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Da
             "_n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         }
     )
-    found = [F.size("_h") - F.size(F.array_remove("_h", F.get("_common", F.lit(k)))) for k in range(COMMON_WORDS)]
-    joined = join_bounded(counted, references, "_lang", "left")
-    compared = (F.col("_n_words") >= MIN_DIVERGENCE_WORDS) & F.col("_common").isNotNull()
-    # A language with fewer common words than bins leaves the last ones empty. The histogram is bound to
-    # a lambda's variable, so that it is counted once.
-    bins = F.slice(F.array(*found), F.lit(1), F.size("_common"))
-    words = F.get(
-        F.transform(F.array(bins), lambda b: F.concat(b, F.array(F.col("_n_words").cast("int") - _total(b).cast("int")))),
-        F.lit(0),
+    rest = len(LAST_RANKS)
+    joined = join_bounded(counted, references, "_lang", "left").withColumn(
+        "_at",
+        F.transform("_h", lambda h: F.when(F.get("_slots", _slot(h)) == h, F.get("_bins", _slot(h))).otherwise(rest)),
     )
+    compared = F.col("_n_words") >= MIN_DIVERGENCE_WORDS
+    words = F.array(*[F.size("_at") - F.size(F.array_remove("_at", k)) for k in range(rest + 1)])
     far = joined.withColumns(
         {
             "_word_distance": F.when(compared, jensen_shannon(_shares(words, "_n_words"), F.col("_word_shares"))),
@@ -200,7 +216,7 @@ def judge(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Da
     noise = 1 / F.sqrt(F.greatest(F.lit(1), "_n_words"))
     failed = (F.col("_n_words") < MIN_WORDS) | (100 * F.col("_n_repeat") > MAX_REPEATED_SHARE * F.col("_n_words"))
     diverges = F.coalesce(
-        (F.col("_word_distance") > MAX_WORD_DISTANCE + WORD_NOISE * noise)
+        (F.col("_word_distance") > MAX_WORD_DISTANCE + WORD_NOISE * noise + REFERENCE_NOISE / F.sqrt("_reference_words"))
         | (F.col("_character_distance") > MAX_CHARACTER_DISTANCE + CHARACTER_NOISE * noise),
         F.lit(False),
     )
@@ -217,8 +233,7 @@ def keep_good(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -
 
 def quality_report(docs: DataFrame) -> DataFrame:
     """Per document: the counts behind the rules, its distances from its language, the verdict."""
-    return judge(docs).select(
-        "doc_id",
+    measured = F.struct(
         F.col("_n_words").alias("n_words"),
         F.col("_word_chars").alias("word_chars"),
         F.col("_n_symbols").alias("n_symbols"),
@@ -229,3 +244,5 @@ def quality_report(docs: DataFrame) -> DataFrame:
         F.col("_character_distance").alias("character_distance"),
         F.col("_word_distance").alias("word_distance"),
     )
+    # Generated columns, for the same reason as in keep_good: the report can be filtered at no cost.
+    return judge(docs).select("doc_id", F.inline_outer(F.array(measured)))

@@ -10,7 +10,7 @@ Tokenizers that never join a word with the space after it, as byte-level ones do
 word of a task once: texts are cut before single spaces, and their counts are sums over the pieces.
 
 Repeated texts share one count. An empty text has 0 tokens. Extra columns pass through, except
-that names starting with an underscore are reserved for working columns.
+that a column ``n_tokens`` is replaced and names starting with an underscore are reserved for working columns.
 """
 
 from __future__ import annotations
@@ -131,11 +131,11 @@ def count_tokens(
     counted.select(F.lit(version).alias("version"), "digest", "n_tokens").write.mode("append").parquet(cache_path)
 
     # Two runs at once can both append a digest; their counts are equal.
-    stored = read_cache(spark, cache_path).where(F.col("version") == version).groupBy("digest").agg(
-        F.first("n_tokens").alias("n_tokens")
-    )
+    stored = read_cache(spark, cache_path).where(F.col("version") == version).groupBy(
+        F.col("digest").alias("_digest")
+    ).agg(F.first("n_tokens").alias("n_tokens"))
     marked = read.withColumn("_digest", _digest(F.col("_text"))).drop("_text")
-    return marked.drop("n_tokens").join(stored, F.col("_digest") == F.col("digest")).drop("_digest", "digest")
+    return marked.drop("n_tokens").join(stored, "_digest").drop("_digest")
 
 
 def token_report(docs: DataFrame, tokenizer_path: str, limit: int = 1024, cache_path: str | None = None) -> DataFrame:
