@@ -15,7 +15,7 @@ from sheaf.plans import clustering, cytometry, delivery, movies, recommendations
 from sheaf.session import scratch_path
 from sheaf.sources import tables as t
 from sheaf.sources.reports import write_table
-from sheaf.streaming import incremental, ingest, rollups, sessions
+from sheaf.streaming import arrivals, incremental, ingest, rollups, sessions
 from sheaf.streaming import kmeans as stream_kmeans
 from sheaf.streaming.sources import table_stream
 
@@ -544,3 +544,31 @@ def streaming_rating_sessions(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "stream-sessions")
     sessions.keep_sessions(table_stream(spark, folder, "ratings"), f"{root}/table", f"{root}/checkpoint")
     return sessions.current_sessions(spark, f"{root}/table")
+
+
+def marker_shift_by_strain(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tissue, strain and marker: how far the distribution over all cells lies from the wild type's."""
+    return clustering.marker_shift_by_strain(t.experiments(spark, folder), t.measurements(spark, folder))
+
+
+def soft_population_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sample, each population's share, cells between populations counting partly for each."""
+    return clustering.soft_population_shares(t.measurements(spark, folder))
+
+
+def average_shown_to_rater(spark: SparkSession, folder: str) -> DataFrame:
+    """For every rating, the average of its movie that the store could show when it was given."""
+    return movies.average_shown_to_rater(t.read_table(spark, folder, "rating_arrivals"))
+
+
+def streaming_overdue_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings that are not in the store a day after they were given, from streams of both."""
+    root = scratch_path(spark, "stream-arrivals")
+    ratings, arrived = (table_stream(spark, folder, name) for name in ("ratings", "rating_arrivals"))
+    arrivals.keep_arrivals(ratings, arrived, f"{root}/table", f"{root}/checkpoint")
+    return arrivals.overdue_ratings(spark, f"{root}/table")
+
+
+def fair_movie_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every movie's score as if the same raters had judged all of them."""
+    return recommendations.fair_movie_scores(t.movies(spark, folder), t.ratings(spark, folder))

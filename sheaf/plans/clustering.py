@@ -18,8 +18,10 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 from sheaf.functions.numeric import all_finite
 from sheaf.functions.text import strip_ws
 from sheaf.operators import kmeans as km
+from sheaf.operators import mixture
 from sheaf.operators.caching import persisted, spread
 from sheaf.operators.joins import join_bounded
+from sheaf.operators.running import Total, running_totals
 from sheaf.operators.trim import lowest_fraction_cuts, medians, split_lowest_fraction
 from sheaf.plans.cytometry import sample_researchers, valid_measurements
 from sheaf.schemas import MARKERS
@@ -35,6 +37,7 @@ INITIAL_CENTROIDS = [
 ]
 ITERATIONS = 10
 WILD_TYPE = "WT"  # strain that others are compared with
+NO_GAP = 1e-9  # smaller differences of shares are rounding errors
 KEEP_FRACTION = 0.9
 TRIM_ORDER = ("sq_distance", *MARKERS)
 
@@ -202,6 +205,13 @@ def researcher_cluster_shares(experiments: DataFrame, measurements: DataFrame) -
     )
 
 
+def _strains(experiments: DataFrame) -> DataFrame:
+    """Every tissue and strain that a sample is registered under."""
+    return experiments.select(
+        strip_ws("sample_id").alias("sample_id"), strip_ws("c04").alias("tissue"), strip_ws("c05").alias("strain")
+    ).distinct()
+
+
 def population_shift_by_strain(experiments: DataFrame, measurements: DataFrame) -> DataFrame:
     """Per tissue, strain and cluster: the mean share over samples, and its shift from the wild type's.
 
@@ -209,11 +219,8 @@ def population_shift_by_strain(experiments: DataFrame, measurements: DataFrame)
     strains or tissues counts once in each.
     """
     shares = cluster_frequencies_per_sample(measurements).groupBy("sample_id").agg(_per_cluster("fraction").alias("clusters"))
-    registered = experiments.select(
-        strip_ws("sample_id").alias("sample_id"), strip_ws("c04").alias("tissue"), strip_ws("c05").alias("strain")
-    ).distinct()
     means = (
-        registered.join(shares, "sample_id")
+        _strains(experiments).join(shares, "sample_id")
         .select("tissue", "strain", F.inline("clusters"))
         .groupBy("tissue", "strain", "cluster_id")
         .agg(
@@ -226,6 +233,54 @@ def population_shift_by_strain(experiments: DataFrame, measurements: DataFrame)
     return means.withColumn("shift", F.col("mean_share") - wild)
 
 
+def marker_shift_by_strain(experiments: DataFrame, measurements: DataFrame) -> DataFrame:
+    """Per tissue, strain and marker: how far the distribution over all cells lies from the wild type's.
+
+    ``raised`` is the greatest excess of the wild type's share of cells up to some value over the strain's,
+    ``lowered`` the greatest the other way round, and ``distance`` (Kolmogorov-Smirnov) the greater of both.
+    They are null in a tissue without wild type. A sample registered under several strains or tissues gives
+    its cells to each.
+    """
+    points = join_bounded(clustering_points(measurements), _strains(experiments), "sample_id")
+    values = F.array(*[F.struct(F.lit(m).alias("marker"), F.col(m).alias("value")) for m in MARKERS])
+    cells = points.select("tissue", "strain", F.inline(values)).groupBy("tissue", "marker", "strain", "value").agg(F.count("*").alias("cells"))
+    cells = cells.withColumn("wild", F.when(F.col("strain") == WILD_TYPE, F.col("cells")).otherwise(0))
+    counted = running_totals(cells, ["tissue", "marker"], "value", {
+        "wild_upto": Total("wild"), "wild_below": Total("wild", ties=False), "own_upto": Total("cells", ["strain"]),
+    })
+    sizes = counted.groupBy("tissue", "marker", "strain").agg(F.sum("cells").alias("cell_count"))
+    wild_count = F.max(F.when(F.col("strain") == WILD_TYPE, F.col("cell_count"))).over(Window.partitionBy("tissue", "marker"))
+    sizes = sizes.withColumn("wild_count", wild_count)
+    # Between two of the strain's values only the wild type's share grows, so both gaps are greatest at one of them.
+    own, own_before = (x / F.col("cell_count") for x in (F.col("own_upto"), F.col("own_upto") - F.col("cells")))
+    gaps = join_bounded(counted, sizes, ["tissue", "marker", "strain"]).groupBy("tissue", "strain", "marker", "cell_count").agg(
+        F.max(F.col("wild_below") / F.col("wild_count") - own_before).alias("raised"),
+        F.max(own - F.col("wild_upto") / F.col("wild_count")).alias("lowered"),
+    )
+    raised, lowered = (F.when(F.col(c) < NO_GAP, 0.0).otherwise(F.col(c)).alias(c) for c in ("raised", "lowered"))
+    return gaps.select("tissue", "strain", "marker", "cell_count", raised, lowered).withColumn("distance", F.greatest("raised", "lowered"))
+
+
+def soft_population_shares(measurements: DataFrame) -> DataFrame:
+    """Per sample and cluster: the mean share of its points, those between clusters counting partly for each.
+
+    A Gaussian mixture is fitted in ten rounds, starting from the labels of the five-cluster k-means.
+    """
+    k = len(INITIAL_CENTROIDS)
+    first = fit_points(clustering_points(measurements))
+    labelled = km.assign_nearest(clustering_points(measurements), MARKERS, first.centroids)
+    with persisted(spread(labelled.select(*MARKERS, "cluster_id"))) as points:
+        model = mixture.fit(points, MARKERS, "cluster_id", k, ITERATIONS)
+    means = [F.avg(F.get("memberships", F.lit(j))) for j in range(k)]
+    shares = mixture.with_memberships(clustering_points(measurements), MARKERS, model).groupBy("sample_id").agg(
+        F.count("*").alias("point_count"), F.array(*means).alias("shares")
+    )
+    share = F.when(F.col("share") < mixture.LEAST_POINTS, 0.0).otherwise(F.col("share"))
+    return shares.select("sample_id", "point_count", F.posexplode("shares").alias("at", "share")).select(
+        "sample_id", (F.col("at") + 1).alias("cluster_id"), "point_count", share.alias("share")
+    )
+
+
 # The per-cluster outlier trim and the refit
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sheaf.functions.numeric import is_usable
 from sheaf.operators.joins import join_bounded
+from sheaf.operators.running import Total, running_totals
 from sheaf.operators.rollups import count_per_key, totals_through_tags, value_totals
 from sheaf.operators.tags import explode_tags
 from sheaf.operators.topn import collect_ranked, top_n_per_group
@@ -357,3 +358,32 @@ def late_rating_share(arrivals: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rating_count"), F.count_if(late).alias("late_count"))
         .withColumn("late_share", F.col("late_count") / F.col("rating_count"))
     )
+
+
+AVERAGE_SHOWN_TO_RATER_SQL = """
+WITH r AS (SELECT * FROM rating_arrivals WHERE isfinite(rating)),
+times AS (SELECT DISTINCT movie_id, rated_at FROM r WHERE rated_at IS NOT NULL),
+shown AS (SELECT t.movie_id, t.rated_at, count(*) AS shown_count, avg(r.rating) AS shown_average
+          FROM times t JOIN r ON r.movie_id = t.movie_id AND r.arrived_at < t.rated_at GROUP BY ALL)
+SELECT user_id, movie_id, rated_at, rating, coalesce(shown_count, 0) AS shown_count, shown_average
+FROM r LEFT JOIN shown USING (movie_id, rated_at) WHERE rated_at IS NOT NULL
+"""
+
+
+def average_shown_to_rater(arrivals: DataFrame) -> DataFrame:
+    """Every usable rating with the count and mean of its movie's ratings that had arrived before it was given."""
+    usable = arrivals.where(is_usable("rating"))
+    given = usable.where("rated_at is not null").select(
+        "movie_id", F.col("rated_at").alias("at"), "user_id", "rating", F.lit(0).alias("n"), F.lit(0.0).alias("stars")
+    )
+    arrived = usable.groupBy("movie_id", F.col("arrived_at").alias("at")).agg(
+        F.count("*").cast("int").alias("n"), F.sum("rating").alias("stars")
+    )
+    counted = running_totals(
+        given.withColumn("given", F.lit(True)).unionByName(arrived.withColumn("given", F.lit(False)), allowMissingColumns=True),
+        ["movie_id"], "at", {"shown_count": Total("n", ties=False), "shown_stars": Total("stars", ties=False)},
+    )
+    return counted.where("given").select(
+        "user_id", "movie_id", F.col("at").alias("rated_at"), "rating", "shown_count",
+        F.when(F.col("shown_count") > 0, F.col("shown_stars") / F.col("shown_count")).alias("shown_average"),
+    )

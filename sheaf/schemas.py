@@ -32,6 +32,8 @@ RATINGS = StructType(
     ]
 )
 
+RATING_ARRIVALS = StructType([*RATINGS.fields, StructField("arrived_at", TimestampType())])
+
 EXPERIMENTS = StructType(
     [StructField("sample_id", StringType())]
     + [StructField(f"c0{i}", StringType()) for i in range(2, 8)]
@@ -78,6 +80,7 @@ EXPERIMENT_FIELDS = 8
 TABLE_SCHEMAS = {
     "movies": MOVIES,
     "ratings": RATINGS,
+    "rating_arrivals": RATING_ARRIVALS,
     "experiments": EXPERIMENTS,
     "measurements": MEASUREMENTS,
     "csv_lines": CSV_LINES,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from sheaf import jobs
@@ -49,3 +50,21 @@ def test_no_ratings(spark):
     none = spark.createDataFrame([], RATINGS)
     assert rec.recommend_movies_per_user(movies, none).count() == 0
     assert rec.similar_movies(movies, none).count() == 0
+
+
+def test_fair_scores_equal_the_exact_minimum(spark, root):
+    folder = f"{root}/sf0.001"
+    movies, ratings = (spark.read.parquet(f"{folder}/{n}.parquet") for n in ("movies", "ratings"))
+    rated = rec.latest_ratings(movies, ratings).collect()
+    users, films = ({k: i for i, k in enumerate(sorted({r[c] for r in rated}))} for c in ("user_id", "movie_id"))
+    n = len(users) + len(films)
+    normal, target = rec.LENIENCY_DAMPING * np.eye(n), np.zeros(n)
+    mean = np.mean([r["rating"] for r in rated])
+    for r in rated:
+        at = [users[r["user_id"]], len(users) + films[r["movie_id"]]]
+        normal[np.ix_(at, at)] += 1
+        target[at] += r["rating"] - mean
+    want = mean + np.linalg.solve(normal, target)[len(users) :]
+    got = {r["movie_id"]: r["score"] for r in jobs.fair_movie_scores(spark, folder).collect()}
+    assert got.keys() == films.keys()
+    assert np.allclose([got[k] for k in films], want, atol=1e-8)
