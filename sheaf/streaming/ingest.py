@@ -31,20 +31,19 @@ def ingest_measurement_lines(lines: DataFrame, header: str | None, typed_table:
 
     ``header`` is the delivery's header text (see ``delivery.measurement_header``). When it is
     None, the header is taken from the first batch that holds measurement lines (line 1 of its
-    lowest file) and stored in ``header_table`` (default: beside the checkpoint), so a restarted
-    query keeps using it. Each batch is written as one increment of each table; a replayed batch
+    lowest file). Either is stored in ``header_table`` (default: beside the checkpoint) with the
+    first batch, and a restarted query keeps using it, whatever header it is given.
+    Each batch is written as one increment of each table; a replayed batch
     writes a duplicate attempt that readers ignore, so every line lands exactly once across
     stops and restarts.
     """
     header_table = header_table or f"{checkpoint.rstrip('/')}-header"
 
     def header_for(batch: DataFrame, i: int) -> str | None:
-        if header is not None:
-            return header
-        stored = snapshots.read_latest(batch.sparkSession, header_table, HEADER, before=i).collect()
+        stored = snapshots.read_latest(batch.sparkSession, header_table, HEADER).collect()
         if stored:
             return stored[0]["header"]
-        found = header_text(batch)
+        found = header if header is not None else header_text(batch)
         if found is not None:
             snapshots.publish(batch.sparkSession.createDataFrame([(found,)], HEADER), header_table, i)
         return found

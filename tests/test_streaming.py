@@ -175,3 +175,15 @@ def test_line_ingest_finds_its_header_when_started_early(spark, sf):
         [tuple(r) for r in ingest.typed_rows(spark, f"{root}/typed").collect()],
         [tuple(r) for r in delivery.load_measurement_lines(lines).collect()],
     )
+
+
+def test_ingest_keeps_its_first_header(spark, tmp_path):
+    """Made-up lines: a file landing later, with a lower name, brings another header."""
+    columns = "file_name string, line_no long, line string"
+    fields = ",".join(["s1", "5", "6", *["0.5"] * 14])
+    for name, header in [("measurements_b.csv", "first"), ("measurements_a.csv", "second")]:
+        spark.createDataFrame([(name, 1, "first"), (name, 2, fields)], columns).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        lines = spark.readStream.schema(columns).parquet(f"{tmp_path}/in")
+        ingest.ingest_measurement_lines(lines, header, f"{tmp_path}/typed", f"{tmp_path}/bad", f"{tmp_path}/checkpoint")
+    assert ingest.typed_rows(spark, f"{tmp_path}/typed").count() == 2
+    assert ingest.quarantined_lines(spark, f"{tmp_path}/bad").count() == 0
