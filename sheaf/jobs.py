@@ -556,6 +556,13 @@ def soft_population_shares(spark: SparkSession, folder: str) -> DataFrame:
     return clustering.soft_population_shares(t.measurements(spark, folder))
 
 
+def dense_cell_populations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every point with its dense region of marker space, written as a table and read back."""
+    path = scratch_path(spark, "dense-populations")
+    write_table(clustering.dense_cell_populations(t.measurements(spark, folder)), path)
+    return spark.read.parquet(path)
+
+
 def average_shown_to_rater(spark: SparkSession, folder: str) -> DataFrame:
     """For every rating, the average of its movie that the store could show when it was given."""
     return movies.average_shown_to_rater(t.read_table(spark, folder, "rating_arrivals"))

@@ -20,6 +20,7 @@ from sheaf.functions.text import strip_ws
 from sheaf.operators import kmeans as km
 from sheaf.operators import mixture
 from sheaf.operators.caching import persisted, spread
+from sheaf.operators.density import label_dense_regions
 from sheaf.operators.joins import join_bounded
 from sheaf.operators.running import Total, running_totals
 from sheaf.operators.trim import lowest_fraction_cuts, medians, split_lowest_fraction
@@ -39,6 +40,8 @@ ITERATIONS = 10
 WILD_TYPE = "WT"  # strain that others are compared with
 NO_GAP = 1e-9  # smaller differences of shares are rounding errors
 KEEP_FRACTION = 0.9
+CUBES_PER_UNIT = 16  # of marker intensity, when looking for dense regions
+DENSE_ONE_IN = 1_000  # a cube with this part of all points is dense
 TRIM_ORDER = ("sq_distance", *MARKERS)
 
 
@@ -409,6 +412,16 @@ def lowest_fraction_per_group(measurements: DataFrame, fraction: float = KEEP_FR
     return split_lowest_fraction(rows, ["sample_id"], ["ly6c"], fraction).where("kept").select("sample_id", "ly6c")
 
 
+# Populations of any shape
+
+
+def dense_cell_populations(measurements: DataFrame) -> DataFrame:
+    """Every point with the dense region of marker space that it belongs to, 0 for stray cells."""
+    return label_dense_regions(clustering_points(measurements), MARKERS, CUBES_PER_UNIT, DENSE_ONE_IN, "population").select(
+        "sample_id", *MARKERS, "population"
+    )
+
+
 # Markers measured on several instruments
 
 
