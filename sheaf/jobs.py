@@ -446,19 +446,13 @@ def incremental_genre_totals_merge(spark: SparkSession, folder: str) -> DataFram
 
 
 def incremental_sample_counts_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge each delivered measurement file in name order, then rerun the first file."""
+    """Merge the delivered measurement files that are new, then run again, which finds none."""
     lines = _lines(spark, folder)
     header = delivery.measurement_header(lines)
     root = scratch_path(spark, "sample-counts-merge")
     table = incremental.sample_counts_table(spark, f"{root}/totals")
-    files = sorted(
-        r[0] for r in lines.where(F.col("file_name").startswith(delivery.MEASUREMENT_PREFIX))
-        .select("file_name").distinct().collect()
-    )
-    for name in files + files[:1]:
-        incremental.merge_measurement_file(
-            table, lines.where(F.col("file_name") == name), header, f"{root}/quarantine", name
-        )
+    while incremental.merge_measurement_files(table, lines, header, f"{root}/quarantine"):
+        pass
     return table.totals()
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sheaf.functions.text import drop_trailing_cr
 from sheaf.operators.joins import join_bounded
 from sheaf.schemas import CSV_LINES
+from sheaf.session import scratch_path
 
 
 def lines_from_table(spark: SparkSession, path: str) -> DataFrame:
@@ -30,14 +31,20 @@ def lines_from_files(spark: SparkSession, pattern: str) -> DataFrame:
     are exact for files of any size: each file split is numbered from the split's start, and the
     splits of one file are then offset by the line counts of the splits before them (a small
     table, one row per split, broadcast after a size check).
+
+    The text is read once, here, and stored as a table in the shared folder. Looking for the
+    header, numbering and every later use read that table, and see the same lines whatever else is delivered.
     """
-    raw = spark.read.option("lineSep", "\n").text(pattern).select(
+    text = spark.read.option("lineSep", "\n").text(pattern).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
     )
+    path = scratch_path(spark, "delivered-lines")
+    text.write.parquet(path)
+    raw = spark.read.schema(text.schema).parquet(path)
     splits = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(

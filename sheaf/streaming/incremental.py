@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from sheaf.operators.gate import range_gate
+from sheaf.operators.joins import join_bounded
 from sheaf.plans import delivery, movies
 from sheaf.schemas import SCATTER_BOUNDS
+from sheaf.session import ensure_checkpoint_dir
+from sheaf.sources.lines import files_named
 from sheaf.streaming.merge import TotalsTable
 
 GENRE_TOTALS = StructType(
@@ -38,29 +41,31 @@ def sample_counts_table(spark: SparkSession, root: str) -> TotalsTable:
     return TotalsTable(spark, root, ["sample_id"], ["measurement_count"], SAMPLE_COUNTS)
 
 
-FINISHED = "batch string, attempt string"
+FINISHED = "file_name string, attempt string"
 
 
-def merge_measurement_file(table: TotalsTable, file_lines: DataFrame, header: str | None,
-                           quarantine: str, batch_id: str) -> bool:
-    """Fold one delivered measurement file into per-sample valid counts; quarantine its bad lines.
+def merge_measurement_files(table: TotalsTable, lines: DataFrame, header: str | None, quarantine: str) -> bool:
+    """Fold all measurement files that are new into per-sample valid counts, in one step; False if none is.
 
-    The quarantine increment is written under the batch id before the merge commits, so a rerun
-    after a failure finds the batch unapplied and writes a fresh attempt, not a second copy.
+    Bad lines go to ``quarantine`` before the merge commits, so a rerun after a failure finds the
+    files unapplied and writes a fresh attempt, not a second copy.
     """
-    if batch_id in table.applied():
+    ensure_checkpoint_dir(lines.sparkSession)
+    delivered = files_named(lines, prefix=delivery.MEASUREMENT_PREFIX)
+    new = table.pending(delivered.select(F.col("file_name").alias("batch_id"))).checkpoint()
+    if new.isEmpty():
         return False
-    c = delivery.classify_measurement_lines(file_lines, header=header)
+    names = new.select(F.col("batch_id").alias("file_name"))
+    c = delivery.classify_measurement_lines(join_bounded(delivered, names, "file_name"), header=header)
     bad = c.where(F.col("kind").isin("field_count", "bad_channel")).select(
         "file_name", "line_no", "line", F.col("kind").alias("reason")
     )
     attempt = uuid.uuid4().hex
-    bad.write.parquet(f"{quarantine.rstrip('/')}/batch={batch_id}/attempt={attempt}")
-    record = bad.sparkSession.createDataFrame([(batch_id, attempt)], FINISHED)
-    record.coalesce(1).write.mode("append").parquet(f"{quarantine.rstrip('/')}-commits")
+    bad.write.parquet(f"{quarantine.rstrip('/')}/attempt={attempt}")
+    names.withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(f"{quarantine.rstrip('/')}-commits")
     good = range_gate(c.where(F.col("kind") == "ok"), SCATTER_BOUNDS)
-    partial = good.groupBy("sample_id").agg(F.count(F.lit(1)).alias("measurement_count"))
-    return table.merge(batch_id, partial)
+    table.merge_pending(new, good.groupBy("sample_id").agg(F.count(F.lit(1)).alias("measurement_count")))
+    return True
 
 
 QUARANTINE = StructType(
@@ -71,7 +76,7 @@ QUARANTINE = StructType(
 
 def quarantined(spark: SparkSession, quarantine: str) -> DataFrame:
     """Quarantined lines of all merged files, one finished attempt per file."""
-    full = StructType(QUARANTINE.fields + [StructField("batch", StringType()), StructField("attempt", StringType())])
+    full = StructType(QUARANTINE.fields + [StructField("attempt", StringType())])
     try:
         done = spark.read.schema(FINISHED).parquet(f"{quarantine.rstrip('/')}-commits")
         df = spark.read.schema(full).parquet(quarantine)
@@ -79,5 +84,5 @@ def quarantined(spark: SparkSession, quarantine: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(e):
             return spark.createDataFrame([], QUARANTINE)
         raise
-    chosen = done.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    return df.join(chosen, ["batch", "attempt"], "inner").select(*QUARANTINE.fieldNames())
+    chosen = done.groupBy("file_name").agg(F.min("attempt").alias("attempt"))
+    return df.join(chosen, ["file_name", "attempt"], "inner").select(*QUARANTINE.fieldNames())

@@ -8,7 +8,8 @@ Layout under the table's root folder:
 
 A merge reads the latest committed version, adds the batch's partial totals key by key
 (new keys are inserted), and writes version N + 1 with the batch id added to its applied set.
-A batch whose id is already applied changes nothing, so replays and reruns are harmless. The
+A batch whose id is already applied changes nothing, so replays and reruns are harmless. Many
+batches can be merged at once: ``pending`` tells which are new. One writer merges at a time. The
 totals are keyed by a catalogue-sized key (genre, sample), so each version is small.
 """
 
@@ -63,32 +64,34 @@ class TotalsTable:
             return self.spark.createDataFrame([], self.schema)
         return self._at("data", self.schema, head)
 
-    def applied(self, head: tuple[int, str] | None = None) -> set[str]:
-        """Ids of the batches merged into the latest committed version."""
-        head = head or self._head()
-        if head is None:
-            return set()
-        return {r["batch_id"] for r in self._at("applied", _APPLIED, head).collect()}
+    def applied(self) -> DataFrame:
+        """``batch_id`` of the batches merged into the latest committed version."""
+        head = self._head()
+        return self.spark.createDataFrame([], _APPLIED) if head is None else self._at("applied", _APPLIED, head)
+
+    def pending(self, batch_ids: DataFrame) -> DataFrame:
+        """The distinct ``batch_id`` that are not merged yet."""
+        return batch_ids.select("batch_id").distinct().join(self.applied(), "batch_id", "left_anti")
 
     def merge(self, batch_id: str, partial: DataFrame) -> bool:
         """Upsert one batch's partial totals; returns False when the batch was already applied."""
-        head = self._head()
-        done = self.applied(head)
-        if str(batch_id) in done:
+        batch = self.spark.createDataFrame([(str(batch_id),)], _APPLIED)
+        if self.pending(batch).isEmpty():
             return False
-        current = self.totals(head)
+        self.merge_pending(batch, partial)
+        return True
+
+    def merge_pending(self, batch_ids: DataFrame, partial: DataFrame) -> None:
+        """Upsert the partial totals of several pending batches in one step."""
+        head = self._head()
         merged = (
-            current.unionByName(partial.select(*self.schema.fieldNames()))
+            self.totals(head).unionByName(partial.select(*self.schema.fieldNames()))
             .groupBy(*self.keys)
             .agg(*[F.sum(m).alias(m) for m in self.measures])
             .select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         )
         version = 1 if head is None else head[0] + 1
-        attempt = uuid.uuid4().hex
-        suffix = f"version={version}/attempt={attempt}"
+        suffix = f"version={version}/attempt={uuid.uuid4().hex}"
         merged.write.parquet(f"{self.root}/data/{suffix}")
-        self.spark.createDataFrame([(b,) for b in sorted(done | {str(batch_id)})], _APPLIED).write.parquet(
-            f"{self.root}/applied/{suffix}"
-        )
+        self.applied().unionByName(batch_ids.select("batch_id")).write.parquet(f"{self.root}/applied/{suffix}")
         self.spark.createDataFrame([(version,)], "committed long").write.parquet(f"{self.root}/commits/{suffix}")
-        return True

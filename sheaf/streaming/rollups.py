@@ -18,6 +18,7 @@ from sheaf.operators import kmeans as km
 from sheaf.functions.text import strip_ws
 from sheaf.operators.gate import range_gate
 from sheaf.operators.joins import join_bounded
+from sheaf.operators.rollups import totals_through_tags
 from sheaf.operators.topn import top_n_per_group
 from sheaf.plans import clustering, cytometry, movies
 from sheaf.schemas import MARKERS, SCATTER_BOUNDS
@@ -48,24 +49,21 @@ GENRE_TOTALS = StructType(
 )
 
 
-def genre_rating_totals_stream(ratings: DataFrame, movie_table: DataFrame) -> DataFrame:
-    """Streaming sum and count of usable ratings per genre (state: one row per genre).
+def keep_genre_rating_totals(ratings: DataFrame, movie_table: DataFrame, table: str, checkpoint: str) -> None:
+    """Keep the sum and count of usable ratings per movie in state; after each batch add them up by genre.
 
-    The catalogue's genre rows are broadcast after a size check, so the stream is never shuffled
-    by movie and the hot movie causes no skew.
+    A rating is aggregated before it meets its movie's genres, so the stream is never multiplied by them.
     """
     genres = movies.movie_genres(movie_table).select("movie_id", "genre")
-    usable = ratings.where(is_usable("rating")).select("movie_id", "rating")
-    return join_bounded(usable, genres, "movie_id").groupBy("genre").agg(
+    per_movie = ratings.where(is_usable("rating")).groupBy("movie_id").agg(
         F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("rating_count")
     )
 
+    def publish(batch: DataFrame, i: int) -> None:
+        totals = totals_through_tags(genres, batch, "movie_id", ["genre"], "rating")
+        snapshots.publish(totals.drop("avg_rating"), table, i)
 
-def keep_genre_rating_totals(ratings: DataFrame, movie_table: DataFrame, table: str, checkpoint: str) -> None:
-    run_available(
-        genre_rating_totals_stream(ratings, movie_table), checkpoint,
-        lambda batch, i: snapshots.publish(batch, table, i),
-    )
+    run_available(per_movie, checkpoint, publish)
 
 
 def genre_rating_totals(spark: SparkSession, table: str) -> DataFrame:

@@ -36,37 +36,35 @@ def append(batch: DataFrame, table: str, version: int) -> None:
     publish(batch, table, version)
 
 
-def _all(spark: SparkSession, table: str, schema: StructType) -> DataFrame | None:
-    """Every finished attempt of every version, with ``version`` and ``attempt`` columns; None if absent."""
-    full = StructType(schema.fields + [StructField("version", LongType()), StructField("attempt", StringType())])
+def _finished(spark: SparkSession, table: str) -> DataFrame | None:
+    """One finished attempt of every version, from the commit records alone; None if there are none yet."""
     try:
         done = spark.read.schema(COMMITS).parquet(_commits(table))
-        return spark.read.schema(full).parquet(table).join(done, ["version", "attempt"], "left_semi")
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e):
             return None
         raise
+    return done.groupBy("version").agg(F.min("attempt").alias("attempt"))
 
 
 def read_latest(spark: SparkSession, table: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """The rows of one attempt of the highest published version (below ``before`` if given)."""
-    df = _all(spark, table, schema)
-    if df is None:
-        return spark.createDataFrame([], schema)
-    if before is not None:
-        df = df.where(F.col("version") < F.lit(int(before)))
-    top = df.groupBy("version").agg(F.min("attempt").alias("attempt")).orderBy(F.col("version").desc()).first()
+    """The rows of one attempt of the highest published version (below ``before`` if given).
+
+    No other version's files are listed or read.
+    """
+    done = _finished(spark, table)
+    if done is not None and before is not None:
+        done = done.where(F.col("version") < F.lit(int(before)))
+    top = None if done is None else done.orderBy(F.col("version").desc()).first()
     if top is None:
         return spark.createDataFrame([], schema)
-    return df.where((F.col("version") == top["version"]) & (F.col("attempt") == top["attempt"])).select(
-        *schema.fieldNames()
-    )
+    return spark.read.schema(schema).parquet(f"{table.rstrip('/')}/version={top['version']}/attempt={top['attempt']}")
 
 
 def read_appended(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """All increments of an append-only table, one attempt per version."""
-    df = _all(spark, table, schema)
-    if df is None:
+    done = _finished(spark, table)
+    if done is None:
         return spark.createDataFrame([], schema)
-    chosen = df.groupBy("version").agg(F.min("attempt").alias("attempt"))
-    return df.join(chosen, ["version", "attempt"], "inner").select(*schema.fieldNames())
+    full = StructType(schema.fields + [StructField("version", LongType()), StructField("attempt", StringType())])
+    return spark.read.schema(full).parquet(table).join(done, ["version", "attempt"], "left_semi").select(*schema.fieldNames())

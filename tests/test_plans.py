@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from sheaf import jobs
+from sheaf.sources.lines import lines_from_files, without_headers
 from tests.conftest import assert_rows_equal, data_root
 
 
@@ -55,3 +56,12 @@ def test_trim_does_not_read_its_input_again(spark):
     """Once the cuts are known, rows are compared with them in one pass whose result is stored."""
     plan = jobs.cluster_inliers(spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().sparkPlan().toString()
     assert "FileScan" not in plan
+
+
+def test_delivered_text_is_read_once(spark, tmp_path):
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text("x,y\n1,2\n")
+    lines = lines_from_files(spark, f"{tmp_path}/*.csv")
+    (tmp_path / "a.csv").unlink()
+    (tmp_path / "b.csv").unlink()
+    assert [tuple(r) for r in without_headers(lines).orderBy("file_name").collect()] == [("a.csv", 2, "1,2"), ("b.csv", 2, "1,2")]

@@ -43,7 +43,7 @@ def test_merge_interrupted_before_commit_applies_once(spark, monkeypatch):
     with pytest.raises(RuntimeError):
         table.merge("b2", spark.createDataFrame([("x", 10), ("y", 3)], SCHEMA))
     # The interrupted merge left data but no commit: the batch is still unapplied.
-    assert table.applied() == {"b1"}
+    assert [r["batch_id"] for r in table.applied().collect()] == ["b1"]
     assert table.merge("b2", spark.createDataFrame([("x", 10), ("y", 3)], SCHEMA))
     assert not table.merge("b2", spark.createDataFrame([("x", 10), ("y", 3)], SCHEMA))
     assert sorted(tuple(r) for r in table.totals().collect()) == [("x", 11), ("y", 3)]

@@ -134,8 +134,8 @@ def test_incremental_merges_are_idempotent(spark, sf):
     root = tempfile.mkdtemp()
     counts = incremental.sample_counts_table(spark, f"{root}/s")
     files = sorted(r[0] for r in lines.where(F.col("file_name").startswith("measurements_")).select("file_name").distinct().collect())
-    for name in files + files:
-        incremental.merge_measurement_file(counts, lines.where(F.col("file_name") == name), header, f"{root}/q", name)
+    first = lines.where(F.col("file_name") == files[1])
+    assert [incremental.merge_measurement_files(counts, x, header, f"{root}/q") for x in (first, first, lines, lines)] == [True, False, True, False]
     loaded = delivery.load_measurement_lines(lines)
     exp = loaded.where(F.col("fsc_a").between(1, 150000) & F.col("ssc_a").between(1, 150000)).groupBy("sample_id").count()
     assert_rows_equal([tuple(r) for r in counts.totals().collect()], [tuple(r) for r in exp.collect()])
