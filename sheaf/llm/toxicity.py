@@ -30,7 +30,7 @@ BUCKETS = 1 << 16
 DIMENSIONS = 4
 GRAMS = (3, 4, 5)
 EPOCHS = 60
-RATE = 0.05
+RATE = 0.2
 SCALE = 100.0  # lets a few words among hundreds move the softmax
 THRESHOLD = 0.7
 
