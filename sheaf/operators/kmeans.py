@@ -1,17 +1,19 @@
 """k-means on DataFrames: nearest-centroid labelling, cluster means and Lloyd's rounds.
 
 The model is small (``k`` centroids), so it travels in the plan as literals. The points are
-persisted once and every round is one scan that labels each point in a projection and adds
-count, coordinate means and squared-distance totals per cluster with partial aggregation: only
-``k`` rows per model reach the driver per round, and the plan never grows across rounds.
+persisted once and every round is one scan that labels each point and adds up count, coordinates
+and squared distances per cluster within each task: only ``k`` rows per model reach the driver per
+round, and the plan never grows across rounds.
 Several models (for example one per ``k``) can be fitted together, sharing each scan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
@@ -36,18 +38,19 @@ def squared_distance(features: Sequence[str], centre: Sequence[float]) -> Column
     return total
 
 
-# Point count above which centroids are written into the generated code as literals. Literal
-# code is the fastest per row but is compiled again whenever the centroids change, which costs
-# about a second; below this size that compile dominates a round, so the centroids travel as a
-# single array constant that the generated code reads by reference and compiles once.
-INLINE_MIN_POINTS = 1_000_000
+# Point count above which a round adds its points up in numpy, inside the scan. That takes a small part
+# of the time per point, whatever the number of models; below this size the start of Python workers
+# dominates, so the points are labelled and grouped by column expressions.
+INLINE_MIN_POINTS = 50_000
 
 
 def nearest(features: Sequence[str], centroids: Centroids, inline: bool = False) -> Column:
     """Struct ``(sq_distance, cluster_id)`` of the nearest centroid; the highest id wins ties.
 
     Candidates are ``(distance, -id)`` structs and the least one wins: the least distance and,
-    among equal distances, the largest id. Both forms compute the same doubles in the same order.
+    among equal distances, the largest id. Both forms compute the same doubles in the same order:
+    ``inline`` writes the centroids into the generated code, which is compiled again whenever they
+    change; otherwise they travel as one array constant.
     """
     ids = sorted(int(i) for i in centroids)
     if inline:
@@ -167,18 +170,42 @@ def _cluster_schema(features: Sequence[str]) -> StructType:
     )
 
 
+def _batch_sums(features: Sequence[str], models: Sequence[Centroids]):
+    """A ``mapInArrow`` function: per model and cluster, a task's points, their squared distances and coordinates summed up."""
+    ids = [sorted(m) for m in models]
+    centres = [[m[i] for i in own] for m, own in zip(models, ids)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = [np.zeros((2 + len(features), len(own))) for own in ids]
+        for batch in batches:
+            x = [batch.column(f).to_numpy(zero_copy_only=False) for f in features]
+            for total, own in zip(totals, centres):
+                least, label = np.full(len(batch), np.inf), np.zeros(len(batch), np.int64)
+                for j, centre in enumerate(own):
+                    d = sum((v - c) ** 2 for v, c in zip(x, centre))
+                    label[d <= least] = j  # ids ascend, so the highest one wins ties
+                    least = np.minimum(d, least)
+                total += [np.bincount(label, w, len(own)) for w in (np.ones(len(batch)), least, *x)]
+        for m, (total, own) in enumerate(zip(totals, ids)):
+            names = ["model", "cluster_id", "n", "cost", *features]
+            yield pa.RecordBatch.from_arrays([pa.array([m] * len(own), pa.int32()), pa.array(own, pa.int32()), *map(pa.array, total)], names)
+
+    return run
+
+
 def _round_stats(points: DataFrame, features: Sequence[str], models: Sequence[Centroids],
                  inline: bool = False) -> list[dict]:
-    """For each model: per cluster count, coordinate means and squared-distance total, one scan."""
-    if len(models) == 1:
-        n = nearest(features, models[0], inline)
-        labelled = points.select(
-            F.lit(0).alias("model"), n["cluster_id"].alias("cluster_id"), n["sq_distance"].alias("d"), *features
+    """For each model: per cluster count, squared-distance total and coordinate means, one scan."""
+    if inline:
+        schema = ", ".join(["model int, cluster_id int, n double, cost double", *[f"`{f}` double" for f in features]])
+        sums = points.select(*[F.col(f).cast("double") for f in features]).mapInArrow(_batch_sums(features, models), schema)
+        grouped = sums.where("n > 0").groupBy("model", "cluster_id").agg(
+            F.sum("n").cast("long").alias("n"), F.sum("cost").alias("cost"), *[(F.sum(f) / F.sum("n")).alias(f) for f in features]
         )
     else:
         labels = F.array(
             *[
-                F.struct(F.lit(m).alias("model"), nearest(features, c, inline).alias("n"))
+                F.struct(F.lit(m).alias("model"), nearest(features, c).alias("n"))
                 for m, c in enumerate(models)
             ]
         )
@@ -188,13 +215,11 @@ def _round_stats(points: DataFrame, features: Sequence[str], models: Sequence[Ce
             F.col("l.n.sq_distance").alias("d"),
             *features,
         )
-    rows = (
-        labelled.groupBy("model", "cluster_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("d").alias("cost"), *[F.avg(f).alias(f) for f in features])
-        .collect()
-    )
+        grouped = labelled.groupBy("model", "cluster_id").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("d").alias("cost"), *[F.avg(f).alias(f) for f in features]
+        )
     out: list[dict] = [dict() for _ in models]
-    for r in rows:
+    for r in grouped.collect():
         out[r["model"]][r["cluster_id"]] = (r["n"], r["cost"], tuple(r[f] for f in features))
     return out
 
@@ -215,13 +240,9 @@ def fit_many(
     features = tuple(features)
     fits = [KMeansFit(features, {int(i): tuple(map(float, c)) for i, c in init.items()}) for init in inits]
     with persisted(points if points.is_cached else spread(points.select(*features))) as pts:
-        # The first round also fills the cache and counts the points; the centroid form for
-        # the later rounds is chosen from that count.
-        inline = False
+        inline = pts.count() > INLINE_MIN_POINTS  # this also fills the cache
         for it in range(1, iterations + 1):
             stats = _round_stats(pts, features, [f.centroids for f in fits], inline)
-            if it == 1 and stats:
-                inline = sum(v[0] for v in stats[0].values()) > INLINE_MIN_POINTS
             for fit, s in zip(fits, stats):
                 old = fit.centroids
                 counts = {i: (s[i][0] if i in s else 0) for i in old}
@@ -238,5 +259,5 @@ def fit(points: DataFrame, features: Sequence[str], init: Centroids, iterations:
 
 def costs(points: DataFrame, features: Sequence[str], models: Sequence[Centroids]) -> list[float]:
     """Sum of squared distances from every point to its nearest centroid, per model, one scan."""
-    stats = _round_stats(points.select(*features), features, models)
+    stats = _round_stats(points.select(*features), features, models, points.count() > INLINE_MIN_POINTS)
     return [float(sum(v[1] for v in s.values())) for s in stats]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sheaf.operators import kmeans as km
@@ -62,6 +63,21 @@ def test_nearest_forms_agree(spark, inline):
     assert got[0][0] == 2
 
 
+def test_a_task_sums_its_points_up_for_all_models_at_once():
+    models = [km.as_centroids([(0.0,)]), km.as_centroids([(0.0,), (2.0,), (50.0,)])]
+    batches = [pa.RecordBatch.from_pydict({"x": x}) for x in ([1.0, -1.0], [], [3.0])]
+    (one, three) = km._batch_sums(["x"], models)(iter(batches))
+    assert one.to_pylist() == [{"model": 0, "cluster_id": 1, "n": 3.0, "cost": 11.0, "x": 3.0}]
+    # 1 lies between the first two centroids and goes to the higher id.
+    assert [tuple(r.values()) for r in three.to_pylist()] == [(1, 1, 1.0, 1.0, -1.0), (1, 2, 2.0, 2.0, 4.0), (1, 3, 0.0, 0.0, 0.0)]
+
+
+def test_large_fits_keep_empty_clusters_and_ties(spark, monkeypatch):
+    monkeypatch.setattr(km, "INLINE_MIN_POINTS", 0)
+    assert _fit1d(spark, [0, 2], [1, 50], 10) == [(2, 1.0), (0, 50.0)]
+    assert _fit1d(spark, [1], [0, 2], 1) == [(0, 0.0), (1, 1.0)]
+
+
 @pytest.fixture(scope="module")
 def sf001(spark):
     folder = os.path.join(data_root(), "sf0.01")
